@@ -50,7 +50,7 @@ def user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 _ROLLUP_TEMPLATE = """
 SELECT user_id, product_id, max(event_time) AS last_action,
        {reaction} AS reaction,
-       CAST(count_if(action = 'PROPERTY_VIEWED') AS BIGINT) AS views,
+       CAST(sum(CASE WHEN action = 'PROPERTY_VIEWED' THEN 1 ELSE 0 END) AS BIGINT) AS views,
        CAST({contacts} AS BIGINT) AS contacts,
        CAST({shares} AS BIGINT) AS shares
 FROM property_events WHERE user_id IS NOT NULL AND product_id IS NOT NULL
@@ -65,8 +65,8 @@ _LATEST_REACTION = """arg_max(CASE action WHEN 'PROPERTY_SAVED' THEN 'POSITIVE'
                               THEN struct_pack(t := event_time, s := arrival_seq) END)"""
 
 USER_ACTIONS_SQL = _ROLLUP_TEMPLATE.format(
-    reaction=_PRIORITY_REACTION, contacts="count_if(action = 'PROPERTY_CONTACTED')",
-    shares="count_if(action = 'PROPERTY_SHARED')")
+    reaction=_PRIORITY_REACTION, contacts="sum(CASE WHEN action = 'PROPERTY_CONTACTED' THEN 1 ELSE 0 END)",
+    shares="sum(CASE WHEN action = 'PROPERTY_SHARED' THEN 1 ELSE 0 END)")
 
 
 def user_actions_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +83,8 @@ def user_actions_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USER_ACTIONS_LATEST_SQL = _ROLLUP_TEMPLATE.format(
-    reaction=_LATEST_REACTION, contacts="count_if(action = 'PROPERTY_CONTACTED')",
-    shares="count_if(action = 'PROPERTY_SHARED')")
+    reaction=_LATEST_REACTION, contacts="sum(CASE WHEN action = 'PROPERTY_CONTACTED' THEN 1 ELSE 0 END)",
+    shares="sum(CASE WHEN action = 'PROPERTY_SHARED' THEN 1 ELSE 0 END)")
 
 
 def actions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
