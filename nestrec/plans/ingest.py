@@ -175,8 +175,10 @@ def listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_catalogue(wh: Warehouse, feed: DataFrame, replace: bool) -> None:
-    typed = CF.type_lines(feed)
-    CF.product_rejects(feed).write.mode("append").parquet(f"{wh.root}/catalogue_quarantine")
+    """Type the delivery once into a written table; failing lines stay there as the quarantine."""
+    typed_path = f"{wh.root}/catalogue_delivery"
+    CF.type_lines(feed).write.mode("errorifexists").parquet(typed_path)
+    typed = feed.sparkSession.read.parquet(typed_path)
     delivered = CF.latest_per_listing(typed)
     if replace:
         wh.create("catalogue", delivered)

@@ -6,8 +6,8 @@ Parquet has no MERGE, so an upsert rewrites only the partitions that hold touche
 
 1. the distinct partitions of the new rows are found (bounded by the partition count);
 2. the stored rows of those partitions are merged with the new rows, one winner per key;
-3. the merge is written to a staging folder (this also cuts the lineage), then moved
-   over the touched partitions with dynamic partition overwrite.
+3. the merge is written with dynamic partition overwrite: Spark stages the new files and
+   replaces only the touched partitions when the job commits.
 
 Events are partitioned by event day (time-ranged queries prune days); actions and the
 catalogue by a hash bucket of their leading key, so an upsert touches few files per key
@@ -18,7 +18,6 @@ This assumes one writer at a time and is not atomic for concurrent readers.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -146,8 +145,7 @@ class Warehouse:
         best = F.max_by(F.struct(*[F.col(c) for c in payload]), F.struct(*rank_parts))
         return rows.groupBy(*spec.key).agg(best.alias("_row")).select("_row.*")
 
-    def upsert(self, table: str, new_rows: DataFrame, deleted_keys: DataFrame | None = None,
-               scratch: str | None = None) -> None:
+    def upsert(self, table: str, new_rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace ``new_rows`` by key and delete ``deleted_keys``, touching only their partitions."""
         self.require(table)
         spec = self.specs[table]
@@ -158,18 +156,11 @@ class Warehouse:
                 if f.name not in spec.key:
                     tomb = tomb.withColumn(f.name, F.lit(None).cast(f.dataType))
             incoming = incoming.unionByName(self._to_storage(spec, tomb, deleted=True).withColumn(PRIORITY, F.lit(2)))
+        # At most one row per day or bucket: a bounded broadcast.
         touched = incoming.select(spec.partition).distinct()
         stored = (self.raw(table).join(F.broadcast(touched), spec.partition, "left_semi")
                   .withColumn(PRIORITY, F.lit(0)))
         merged = self._winners(spec, stored.unionByName(incoming))
-        staging = scratch or f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        self._write(spec, merged, staging, "errorifexists")
-        staged = self.spark.read.schema(self._storage_schema(spec)).parquet(staging)
-        self._write(spec, staged, self.path(table), "overwrite")
-        self._drop_staging(staging)
-
-    def _drop_staging(self, staging: str) -> None:
-        """Remove a staging folder this object wrote in this call."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(staging)
-        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        # Dynamic overwrite stages the new files and swaps in only the touched partitions at
+        # commit, after every task has finished reading the stored ones.
+        self._write(spec, merged, self.path(table), "overwrite")
