@@ -17,7 +17,7 @@ from nestrec.functions import ratings as R
 from nestrec.functions import vectors as V
 from nestrec.operators import catalog as cat
 from nestrec.operators.blocked import top_k_pairs
-from nestrec.operators.common import top_per_group
+from nestrec.operators.common import salted_join, top_per_group
 
 NAN = float("nan")
 
@@ -84,28 +84,47 @@ def request_problems(requests: DataFrame) -> DataFrame:
         "request_id", "user_id", "zone_level", "problem")
 
 
+def _level_keys(level, district, municipality, parish):
+    """Zone key columns for a level: finer parts are blanked so coarser zones compare equal."""
+    m = F.when(level.isin("municipality", "parish"), municipality).otherwise(F.lit(""))
+    p = F.when(level == F.lit("parish"), parish).otherwise(F.lit(""))
+    return [district.alias("k_district"), m.alias("k_municipality"), p.alias("k_parish")]
+
+
+ZONE_KEY = ["level", "k_district", "k_municipality", "k_parish", "operation"]
+
+
 def recommend_in_zone(requests: DataFrame, actions: DataFrame, listings: DataFrame,
                       user_factors: DataFrame, item_factors: DataFrame,
                       threshold: float = S.SERVING_THRESHOLD, k: int | None = None,
                       salt_buckets: int = 8) -> DataFrame:
     """Per request: unseen listings in the user's zones at the asked level scoring at least ``threshold``.
 
-    Listings without factors are dropped before the zone join and each request's user
-    vector travels with its zone rows, so the zone join emits fully scorable rows and no
-    per-user join is needed afterwards. Rank 1 is the best score, ties by listing id.
+    All three levels share one zone join keyed by (level, zone path, operation): each
+    request's zones are keyed at its own level and each scorable listing appears once per
+    level. Listings without factors are dropped before the join and the request's user
+    vector travels with its zone rows, so the join emits fully scorable rows. Rank 1 is
+    the best score, ties by listing id.
     """
-    parsed = parse_requests(requests).where(F.col("problem").isNull())
-    scorable = listings.join(_item_vectors(item_factors), "product_id")
-    per_level = []
-    for level in S.ZONE_LEVELS:
-        reqs = (parsed.where(F.col("level") == F.lit(level))
-                .join(_user_vectors(user_factors), "user_num")
-                .select("request_id", "user_id", "user_features"))
-        cands = cat.candidates(reqs, actions, listings, level, salt_buckets, targets=scorable,
-                               listing_columns=["item_features"],
-                               zone_columns=["request_id", "user_features"])
-        per_level.append(cands.select("request_id", "user_id", "product_id", prediction().alias("prediction")))
-    scored = per_level[0].unionByName(per_level[1]).unionByName(per_level[2])
+    reqs = (parse_requests(requests).where(F.col("problem").isNull())
+            .join(_user_vectors(user_factors), "user_num")
+            .select("request_id", "user_id", "level", "user_features"))
+    seen = cat.seen_by(actions, reqs)
+    zone_cols = ["district", "municipality", "parish", "operation"]
+    zones = seen.join(listings.select("product_id", *zone_cols), "product_id").select("user_id", *zone_cols).distinct()
+    req_zones = reqs.join(zones, "user_id").select(
+        "request_id", "user_id", "user_features", "level",
+        *_level_keys(F.col("level"), F.col("district"), F.col("municipality"), F.col("parish")),
+        "operation").distinct()
+    scorable = listings.select("product_id", *zone_cols).join(_item_vectors(item_factors), "product_id")
+    level = F.explode(F.array(*[F.lit(x) for x in S.ZONE_LEVELS])).alias("level")
+    keyed = scorable.select("product_id", "item_features", "district", "municipality", "parish", "operation",
+                            level).select(
+        "product_id", "item_features", "level",
+        *_level_keys(F.col("level"), F.col("district"), F.col("municipality"), F.col("parish")), "operation")
+    cands = salted_join(req_zones, keyed, ZONE_KEY, F.col("product_id"), salt_buckets)
+    unseen = cands.join(seen, ["user_id", "product_id"], "left_anti")
+    scored = unseen.select("request_id", "user_id", "product_id", prediction().alias("prediction"))
     passed = above_threshold(scored, threshold)
     ranked = top_per_group(passed, ["request_id"], [F.col("prediction").desc(), F.col("product_id").asc()], k)
     return ranked.select("request_id", "user_id", "product_id", "prediction", F.col("rank").cast("int"))
