@@ -164,6 +164,43 @@ def recommend_users(user_factors: DataFrame, item_factors: DataFrame, k: int = 1
                       F.col("score").cast("float").alias("prediction"), F.col("rank").cast("int"))
 
 
+def most_viewed(events: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` listings with the most view events, ties by the smaller id.
+
+    A hash aggregate with map-side partial counts, then Spark's distributed top-n (each
+    task keeps its best ``n``, one task merges them), so at most ``n`` rows per task move.
+    """
+    views = (events.where((F.col("action") == F.lit(S.ACTION_VIEWED)) & F.col("product_id").isNotNull())
+             .groupBy("product_id").agg(F.count(F.lit(1)).alias("views")))
+    return views.orderBy(F.col("views").desc(), F.col("product_id").asc()).limit(n)
+
+
+def user_product_grid(requests: DataFrame, events: DataFrame, user_factors: DataFrame,
+                      item_factors: DataFrame, n: int = 100) -> DataFrame:
+    """Every requesting trainable user scored against each of the ``n`` most viewed listings.
+
+    The ``n`` listing ids are gathered into one array by a scalar subquery, evaluated once
+    and shipped to every task; a second subquery filters the factor table on that array
+    (no join, no shuffle) into a map from id to vector. Both hold at most ``n`` entries,
+    whatever the size of the tables. Each user row then explodes that array, so
+    the output is ``n`` rows per user with no join between users and listings. NaN when
+    either side has no factors.
+    """
+    ids = most_viewed(events, n).agg(F.collect_list("product_id").alias("ids")).select("ids").scalar()
+    found = (item_factors.where(F.array_contains(ids, F.col("product_id")))
+             .agg(F.map_from_entries(F.collect_list(F.struct("product_id", "features"))).alias("vectors"))
+             .select("vectors").scalar())
+    users = (requests.where(R.is_trainable(F.col("user_id")))
+             .select("user_id", R.user_number(F.col("user_id")).alias("user_num"))
+             .where(F.col("user_num").isNotNull()).distinct()
+             .join(_user_vectors(user_factors), "user_num", "left"))
+    rows = users.select("user_id", "user_features", F.explode(ids).alias("product_id")).select(
+        "user_id", "product_id", "user_features", F.try_element_at(found, F.col("product_id")).alias("item_features"))
+    missing = F.col("user_features").isNull() | F.col("item_features").isNull()
+    return rows.select("user_id", "product_id",
+                       F.when(missing, F.lit(NAN).cast("float")).otherwise(prediction()).alias("prediction"))
+
+
 def rmse(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
     """Root mean squared error over the ratings whose user and listing both have factors."""
     scored = (ratings.join(_user_vectors(user_factors), "user_num")

@@ -62,6 +62,12 @@ def liked_and_recommended(spark: SparkSession, data_dir: str) -> DataFrame:
                                     recommend_in_zone(spark, data_dir), load(spark, data_dir, "listings"))
 
 
+def user_product_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requesting trainable user scored against the 100 most viewed listings."""
+    return SC.user_product_grid(load(spark, data_dir, "predict_requests"), load(spark, data_dir, "property_events"),
+                                *_factors(spark, data_dir), n=100)
+
+
 def results_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each recommendation as a JSON line to a fresh output folder and return what was written."""
     served = SC.served_json(recommend_in_zone(spark, data_dir), load(spark, data_dir, "listings"))
@@ -117,6 +123,23 @@ SELECT s.user_id, s.product_id, s.prediction, l.district, l.municipality, l.pari
        l.latitude, l.longitude
 FROM ({SCORE_THRESHOLD_SQL}) s JOIN listings l ON s.product_id = l.product_id
 """
+USER_PRODUCT_GRID_SQL = f"""
+WITH users AS (
+  SELECT DISTINCT user_id,
+         CASE WHEN regexp_full_match(replace(replace(user_id, 'U', ''), 'C', ''), '-?[0-9]+')
+              THEN TRY_CAST(replace(replace(user_id, 'U', ''), 'C', '') AS BIGINT) END AS user_num
+  FROM predict_requests WHERE starts_with(user_id, 'U')
+), top AS (
+  SELECT product_id FROM property_events
+  WHERE action = 'PROPERTY_VIEWED' AND product_id IS NOT NULL
+  GROUP BY product_id ORDER BY count(*) DESC, product_id LIMIT 100
+)
+SELECT r.user_id, t.product_id,
+       CAST(CASE WHEN u.features IS NULL OR i.features IS NULL THEN 'NaN'::DOUBLE ELSE {_DOT} END AS FLOAT) AS prediction
+FROM users r CROSS JOIN top t
+LEFT JOIN user_factors u ON u.user_num = r.user_num LEFT JOIN item_factors i ON i.product_id = t.product_id
+WHERE r.user_num IS NOT NULL
+"""
 FACTOR_COSINE_SQL = f"""
 WITH ref AS (SELECT features FROM item_factors WHERE product_id = {COSINE_REFERENCE_LISTING})
 SELECT i.product_id,
