@@ -88,6 +88,11 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return SIM.similar_products(load(spark, data_dir, "item_factors"), 10)
 
 
+def similar_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most similar listings per listing by hashing; a pair of cosine 0.4 or more is found with p >= 0.95."""
+    return SIM.similar_products_approx(load(spark, data_dir, "item_factors"), 10)
+
+
 def top_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     return SIM.top_similar(load(spark, data_dir, "item_factors"), 3)
 

@@ -71,3 +71,43 @@ def test_top_similar_is_the_head_of_all_pairs(spark):
     want = _brute_cosine_top(ids, v, 40)
     flat = [(a, b) for a in sorted(want) for b, _ in want[a]][:3]
     assert got == flat
+
+
+def test_hash_settings_meet_the_stated_bound():
+    import math
+    assert SIM.lsh_settings(100, 512, 0.4, 0.95) == (0, 1)
+    bits, tables = SIM.lsh_settings(6439, 512, 0.4, 0.95)
+    assert bits == 4
+    hit = (1 - math.acos(0.4) / math.pi) ** bits
+    assert 1 - (1 - hit) ** tables >= 0.95 > 1 - (1 - hit) ** (tables - 1)
+
+
+def test_hashed_similar_products_are_exact_where_returned_and_recall_the_top(spark):
+    ids = [5_000_000 + 3 * i for i in range(300)]
+    v = _vectors(300, 6, 4)
+    items = spark.createDataFrame([(i, [float(x) for x in row]) for i, row in zip(ids, v)],
+                                  "product_id bigint, features array<float>")
+    got = SIM.similar_products_approx(items, k=5, bucket_rows=40, block_rows=16).collect()
+    want = _brute_cosine_top(ids, v, 5)
+    exact = {(a, b): c for a, rows in want.items() for b, c in rows}
+    norms = np.sqrt((v.astype(np.float64) ** 2).sum(axis=1))
+    pos = {i: n for n, i in enumerate(ids)}
+    by = {}
+    for r in got:
+        a, b = pos[r["product_id"]], pos[r["similar_id"]]
+        c = float(v[a].astype(np.float64) @ v[b].astype(np.float64) / (norms[a] * norms[b]))
+        assert np.isclose(r["cosine"], c, rtol=1e-6) and c > 0 and a != b
+        by.setdefault(r["product_id"], []).append((r["rank"], -r["cosine"], r["similar_id"]))
+    for rows in by.values():
+        rows.sort()
+        assert [x[0] for x in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 5
+        assert [(x[1], x[2]) for x in rows] == sorted((x[1], x[2]) for x in rows)
+    found = sum((r["product_id"], r["similar_id"]) in exact for r in got)
+    assert found / len(exact) >= 0.9
+
+
+def test_hashed_similar_products_recall_on_the_factor_table(spark, sf001):
+    from nestrec.plans import serving
+    exact = {(r[0], r[1]) for r in serving.similar_products(spark, sf001).select("product_id", "similar_id").collect()}
+    approx = {(r[0], r[1]) for r in serving.similar_products_approx(spark, sf001).select("product_id", "similar_id").collect()}
+    assert len(exact & approx) / len(exact) >= 0.9
