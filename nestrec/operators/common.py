@@ -25,6 +25,19 @@ def salted_join(few: DataFrame, many: DataFrame, keys: list[str], spread_by: Col
     return salted_few.join(salted_many, keys + [SALT], how).drop(SALT)
 
 
+def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """The ``columns`` of the rows of ``df`` meeting ``condition``.
+
+    Use it instead of a filter when ``condition`` reads columns computed by costly
+    expressions (parsing, splitting): Spark pushes a filter below the projections and
+    inlines them, so each costly expression would run again for every reference in the
+    condition. A zero-or-one-row generator per input row is never inlined, so each
+    expression runs once and the condition reads its result.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return df.select(F.inline(F.when(condition, F.array(row))))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows."""
     n = df.limit(max_rows + 1).count()

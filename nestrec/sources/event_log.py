@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nestrec import schemas as S
+from nestrec.operators.common import keep_rows
 
 INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 # Epoch milliseconds that make a valid timestamp (years 0001 to 9999).
@@ -89,12 +90,12 @@ def parse_lines(log: DataFrame) -> DataFrame:
 
 def decode(log: DataFrame) -> DataFrame:
     """Typed events of the lines that decode, repeats included, with the stored field names."""
-    return parse_lines(log).where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
+    return keep_rows(parse_lines(log), F.col("reason").isNull(), DECODED_COLUMNS)
 
 
 def rejects(log: DataFrame) -> DataFrame:
     """Lines that cannot be decoded or keyed, each with a short reason."""
-    return parse_lines(log).where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
+    return keep_rows(parse_lines(log), F.col("reason").isNotNull(), ["line_id", "value", "reason"])
 
 
 def as_stored_events(decoded: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ This assumes one writer at a time and is not atomic for concurrent readers.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote itself (callers never pass a path they were given)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     name: str
@@ -104,9 +112,10 @@ class Warehouse:
                                         spec.partition_expr().alias(spec.partition))
 
     def _write(self, spec: TableSpec, rows: DataFrame, path: str, mode: str) -> None:
-        # Spread each partition over a few files: one hot day or bucket never lands in one task.
-        salt = F.pmod(F.xxhash64(*[F.col(k) for k in spec.key]), F.lit(4))
-        (rows.repartition(F.col(spec.partition), salt)
+        # Rebalance clusters rows by partition and lets adaptive execution split a large day or
+        # bucket into tasks of the advisory size, so a hot partition never lands in one task
+        # and a small one is not cut into many tiny files.
+        (rows.hint("rebalance", spec.partition)
          .write.mode(mode).option("partitionOverwriteMode", "dynamic")
          .partitionBy(spec.partition).parquet(path))
 
@@ -156,6 +165,11 @@ class Warehouse:
                 if f.name not in spec.key:
                     tomb = tomb.withColumn(f.name, F.lit(None).cast(f.dataType))
             incoming = incoming.unionByName(self._to_storage(spec, tomb, deleted=True).withColumn(PRIORITY, F.lit(2)))
+        # The new rows are written once: the touched-partition scan and the merge both read
+        # them, so they are not computed twice, and a lost executor re-reads them from storage.
+        staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
+        incoming.write.mode("errorifexists").parquet(staging)
+        incoming = self.spark.read.schema(incoming.schema).parquet(staging)
         # At most one row per day or bucket: a bounded broadcast.
         touched = incoming.select(spec.partition).distinct()
         stored = (self.raw(table).join(F.broadcast(touched), spec.partition, "left_semi")
@@ -164,3 +178,4 @@ class Warehouse:
         # Dynamic overwrite stages the new files and swaps in only the touched partitions at
         # commit, after every task has finished reading the stored ones.
         self._write(spec, merged, self.path(table), "overwrite")
+        remove_path(self.spark, staging)
