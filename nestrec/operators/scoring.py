@@ -17,7 +17,7 @@ from nestrec.functions import ratings as R
 from nestrec.functions import vectors as V
 from nestrec.operators import catalog as cat
 from nestrec.operators.blocked import top_k_pairs
-from nestrec.operators.common import salted_join, top_per_group
+from nestrec.operators.common import keep_rows, salted_join, top_per_group
 
 NAN = float("nan")
 
@@ -44,13 +44,15 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFra
 
 
 def drop_cold_start(scored: DataFrame) -> DataFrame:
-    return scored.where(~F.isnan("prediction"))
+    # keep_rows, not a filter: a filter on the prediction would be pushed into the join
+    # below and compute each dot product again for every reference.
+    return keep_rows(scored, ~F.isnan("prediction"), scored.columns)
 
 
 def above_threshold(scored: DataFrame, threshold: float = S.SERVING_THRESHOLD, strict: bool = False) -> DataFrame:
     p = F.col("prediction")
     passes = p > threshold if strict else p >= threshold
-    return scored.where(~F.isnan(p) & passes)
+    return keep_rows(scored, ~F.isnan(p) & passes, scored.columns)
 
 
 def top_scores(scored: DataFrame, k: int | None = 10) -> DataFrame:
