@@ -111,3 +111,15 @@ def test_hashed_similar_products_recall_on_the_factor_table(spark, sf001):
     exact = {(r[0], r[1]) for r in serving.similar_products(spark, sf001).select("product_id", "similar_id").collect()}
     approx = {(r[0], r[1]) for r in serving.similar_products_approx(spark, sf001).select("product_id", "similar_id").collect()}
     assert len(exact & approx) / len(exact) >= 0.9
+
+
+def test_block_top_k_breaks_ties_on_the_smaller_id():
+    import pandas as pd
+    from nestrec.operators.blocked import _local_top_k
+    left = pd.DataFrame({"id": [1, 2], "features": [np.array([1.0, 0.0]), np.array([0.0, 1.0])]})
+    # Ten equal partners for row 1 and a better one listed last; row 2 sees only zeros and ties.
+    right = pd.DataFrame({"id": list(range(100, 90, -1)) + [7],
+                          "features": [np.array([1.0, 1.0])] * 10 + [np.array([2.0, 0.0])]})
+    got = _local_top_k(left, right, 3, 0.0, False, False, False)
+    assert got[got.left_id == 1].right_id.tolist() == [7, 91, 92]
+    assert got[got.left_id == 2].right_id.tolist() == [91, 92, 93]
