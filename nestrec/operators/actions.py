@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from nestrec import schemas as S
 from nestrec.functions import events as E
@@ -109,13 +110,46 @@ def pair_history(events: DataFrame, touched: DataFrame) -> DataFrame:
     return events.join(touched.select(*S.PAIR_KEY).distinct(), S.PAIR_KEY, "left_semi")
 
 
-def batch_sessions(events: DataFrame, gap: str = S.SESSION_GAP) -> DataFrame:
-    """Sessions of each pair's valid events: a gap longer than ``gap`` starts a new one."""
-    return (valid_events(events)
-            .groupBy("user_id", "product_id", F.session_window("event_time", gap).alias("w"))
-            .agg(F.count(F.lit(1)).alias("events"))
-            .select("user_id", "product_id", F.col("w.start").alias("session_start"),
-                    F.col("w.end").alias("session_end"), "events"))
+def batch_sessions(events: DataFrame, gap: str = S.SESSION_GAP, chunk: str = "1 hour") -> DataFrame:
+    """Sessions of each pair's valid events: a gap longer than ``gap`` starts a new one.
+
+    One pair may hold a large share of all events, so sessions are not cut per pair in one
+    task. They are cut per (pair, time chunk) first, which spreads a hot pair over its
+    chunks. A session lying well inside its chunk is final. Only a chunk's first and last
+    sessions can continue into a neighbouring chunk; those few rows (at most two per pair
+    and chunk) are merged per pair in time order, joining two when the second starts no
+    more than ``gap`` after the first one's last event.
+    """
+    gap_us = F.expr(f"INTERVAL {gap}")
+    chunk_us = _interval_micros(chunk)
+    t = F.col("event_time")
+    start_of_chunk = F.timestamp_micros(F.floor(F.unix_micros(t) / F.lit(chunk_us)) * F.lit(chunk_us))
+    parts = (valid_events(events)
+             .select("user_id", "product_id", "event_time", start_of_chunk.alias("chunk_start"))
+             .groupBy("user_id", "product_id", "chunk_start", F.session_window("event_time", gap).alias("w"))
+             .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"),
+                  F.count(F.lit(1)).alias("events")))
+    chunk_end = F.col("chunk_start") + F.expr(f"INTERVAL {chunk_us} MICROSECONDS")
+    edge = (F.col("first") <= F.col("chunk_start") + gap_us) | (F.col("last") + gap_us >= chunk_end)
+    parts = parts.select("user_id", "product_id", "first", "last", "events", edge.alias("edge"))
+    inner = parts.where(~F.col("edge"))
+    by_time = Window.partitionBy("user_id", "product_id").orderBy("first")
+    starts = F.coalesce(F.col("first") > F.lag("last").over(by_time) + gap_us, F.lit(True))
+    joined = (parts.where(F.col("edge"))
+              .withColumn("sid", F.sum(starts.cast("int")).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("user_id", "product_id", "sid")
+              .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events")))
+    cols = ["user_id", "product_id", F.col("first").alias("session_start"),
+            (F.col("last") + gap_us).alias("session_end"), F.col("events").cast("bigint").alias("events")]
+    return inner.select(*cols).unionByName(joined.select(*cols))
+
+
+def _interval_micros(text: str) -> int:
+    """Length of a simple interval such as '1 hour' or '30 seconds' in microseconds."""
+    amount, unit = text.split()
+    scale = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000,
+             "hour": 3_600_000_000, "day": 86_400_000_000}
+    return int(float(amount) * scale[unit.lower().rstrip("s")])
 
 
 def events_recent(events: DataFrame, n: int = 1000) -> DataFrame:
