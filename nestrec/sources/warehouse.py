@@ -4,7 +4,8 @@ Three tables keep the application state: ``events`` keyed by (session_id, event_
 ``actions`` keyed by (user_id, product_id) and ``catalogue`` keyed by product_id.
 Parquet has no MERGE, so an upsert rewrites only the partitions that hold touched keys:
 
-1. the distinct partitions of the new rows are found (bounded by the partition count);
+1. the distinct partitions of the new rows are found (bounded by the partition count) and
+   only those folders are scanned;
 2. the stored rows of those partitions are merged with the new rows, one winner per key;
 3. the merge is written with dynamic partition overwrite: Spark stages the new files and
    replaces only the touched partitions when the job commits.
@@ -29,6 +30,8 @@ from nestrec import schemas as S
 
 DELETED = "_deleted"
 PRIORITY = "_priority"
+# Most partitions an upsert or key lookup lists explicitly for pruning (days or buckets).
+MAX_PRUNED_PARTITIONS = 10_000
 
 
 class MissingTableError(RuntimeError):
@@ -142,6 +145,35 @@ class Warehouse:
         spec = self.specs[table]
         return self.raw(table).where(~F.col(DELETED)).select(*[f.name for f in spec.schema.fields])
 
+    def rows_for_keys(self, table: str, keys: DataFrame) -> DataFrame:
+        """Live rows whose key is in ``keys``, reading only the partitions those keys fall in.
+
+        The partition values of the keys (event days or key buckets: a bounded set) are
+        broadcast, so the scan is pruned to them before the key semi-join.
+        """
+        spec = self.specs[table]
+        wanted = keys.select(*spec.key).distinct()
+        stored = self._in_partitions(spec, wanted.select(spec.partition_expr().alias(spec.partition)))
+        live = stored.where(~F.col(DELETED)).select(*[f.name for f in spec.schema.fields])
+        return live.join(wanted, list(spec.key), "left_semi")
+
+    def _in_partitions(self, spec: TableSpec, parts: DataFrame) -> DataFrame:
+        """Stored rows of the partitions listed in ``parts`` (a column named like the partition).
+
+        The partition values (event days or key buckets, a set bounded by the table layout)
+        are fetched first and applied as a literal filter, so Spark prunes the scan to those
+        folders when it plans it. A runtime semi-join would not prune, since the partition
+        values come from an aggregate with no selective filter. Beyond ``MAX_PRUNED_PARTITIONS``
+        values the scan falls back to a broadcast semi-join.
+        """
+        values = [r[0] for r in parts.distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()]
+        raw = self.raw(spec.name)
+        if len(values) > MAX_PRUNED_PARTITIONS:
+            return raw.join(F.broadcast(parts.distinct()), spec.partition, "left_semi")
+        if not values:
+            return raw.where(F.lit(False))
+        return raw.where(F.col(spec.partition).isin(values))
+
     # -- keyed upsert -----------------------------------------------------------------------
     def _winners(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """One row per key: the greatest order column, then the newest write, then the payload."""
@@ -170,10 +202,7 @@ class Warehouse:
         staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
         incoming.write.mode("errorifexists").parquet(staging)
         incoming = self.spark.read.schema(incoming.schema).parquet(staging)
-        # At most one row per day or bucket: a bounded broadcast.
-        touched = incoming.select(spec.partition).distinct()
-        stored = (self.raw(table).join(F.broadcast(touched), spec.partition, "left_semi")
-                  .withColumn(PRIORITY, F.lit(0)))
+        stored = self._in_partitions(spec, incoming.select(spec.partition)).withColumn(PRIORITY, F.lit(0))
         merged = self._winners(spec, stored.unionByName(incoming))
         # Dynamic overwrite stages the new files and swaps in only the touched partitions at
         # commit, after every task has finished reading the stored ones.
