@@ -192,8 +192,11 @@ def user_product_grid(requests: DataFrame, events: DataFrame, user_factors: Data
     found = (item_factors.where(F.array_contains(ids, F.col("product_id")))
              .agg(F.map_from_entries(F.collect_list(F.struct("product_id", "features"))).alias("vectors"))
              .select("vectors").scalar())
+    # The text after the leading 'U' must itself be a decimal number ('U1C2' does not qualify).
+    rest = F.substring(F.col("user_id"), 2, 1 << 30)
+    number = F.when(rest.rlike(r"^-?[0-9]+$"), rest.try_cast("bigint"))
     users = (requests.where(R.is_trainable(F.col("user_id")))
-             .select("user_id", R.user_number(F.col("user_id")).alias("user_num"))
+             .select("user_id", number.alias("user_num"))
              .where(F.col("user_num").isNotNull()).distinct()
              .join(_user_vectors(user_factors), "user_num", "left"))
     rows = users.select("user_id", "user_features", F.explode(ids).alias("product_id")).select(

@@ -131,8 +131,8 @@ FROM ({SCORE_THRESHOLD_SQL}) s JOIN listings l ON s.product_id = l.product_id
 USER_PRODUCT_GRID_SQL = f"""
 WITH users AS (
   SELECT DISTINCT user_id,
-         CASE WHEN regexp_full_match(replace(replace(user_id, 'U', ''), 'C', ''), '-?[0-9]+')
-              THEN TRY_CAST(replace(replace(user_id, 'U', ''), 'C', '') AS BIGINT) END AS user_num
+         CASE WHEN regexp_full_match(substr(user_id, 2), '-?[0-9]+')
+              THEN TRY_CAST(substr(user_id, 2) AS BIGINT) END AS user_num
   FROM predict_requests WHERE starts_with(user_id, 'U')
 ), top AS (
   SELECT product_id FROM property_events
