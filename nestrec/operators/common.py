@@ -30,8 +30,8 @@ def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame
 
     Use it instead of a filter when ``condition`` reads columns computed by costly
     expressions (parsing, splitting): Spark pushes a filter below the projections and
-    inlines them, so each costly expression would run again for every reference in the
-    condition. A zero-or-one-row generator per input row is never inlined, so each
+    inlines them, so each costly expression would run again wherever the condition
+    reads it. A zero-or-one-row generator per input row is never inlined, so each
     expression runs once and the condition reads its result.
     """
     row = F.struct(*[F.col(c) for c in columns])

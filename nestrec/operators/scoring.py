@@ -45,7 +45,7 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFra
 
 def drop_cold_start(scored: DataFrame) -> DataFrame:
     # keep_rows, not a filter: a filter on the prediction would be pushed into the join
-    # below and compute each dot product again for every reference.
+    # below and compute each dot product again wherever the filter reads it.
     return keep_rows(scored, ~F.isnan("prediction"), scored.columns)
 
 

@@ -1,6 +1,6 @@
 """Fixed schemas, action names and zone levels.
 
-Stored tables keep the reference data model: an event table keyed by
+Stored tables keep the application's data model: an event table keyed by
 (session_id, event_time), an action table keyed by (user_id, product_id) and a
 catalogue keyed by product_id. Wire names of the raw JSON log and of the served
 JSON objects keep their original spelling so that existing producers and clients
