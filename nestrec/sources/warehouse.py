@@ -148,8 +148,8 @@ class Warehouse:
     def rows_for_keys(self, table: str, keys: DataFrame) -> DataFrame:
         """Live rows whose key is in ``keys``, reading only the partitions those keys fall in.
 
-        The partition values of the keys (event days or key buckets: a bounded set) are
-        broadcast, so the scan is pruned to them before the key semi-join.
+        The partition values of the keys (event days or key buckets: a bounded set) prune
+        the scan before the key semi-join.
         """
         spec = self.specs[table]
         wanted = keys.select(*spec.key).distinct()
@@ -164,12 +164,13 @@ class Warehouse:
         are fetched first and applied as a literal filter, so Spark prunes the scan to those
         folders when it plans it. A runtime semi-join would not prune, since the partition
         values come from an aggregate with no selective filter. Beyond ``MAX_PRUNED_PARTITIONS``
-        values the scan falls back to a broadcast semi-join.
+        values the whole table is read and semi-joined to them (adaptive execution picks the
+        join by measured size).
         """
         values = [r[0] for r in parts.distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()]
         raw = self.raw(spec.name)
         if len(values) > MAX_PRUNED_PARTITIONS:
-            return raw.join(F.broadcast(parts.distinct()), spec.partition, "left_semi")
+            return raw.join(parts.distinct(), spec.partition, "left_semi")
         if not values:
             return raw.where(F.lit(False))
         return raw.where(F.col(spec.partition).isin(values))
