@@ -90,12 +90,6 @@ def merge_actions(*parts: DataFrame) -> DataFrame:
     ).select(*S.ACTION_COLUMNS)
 
 
-def upsert_actions(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored rows whose pair has no new row, plus every new row; counters are replaced."""
-    kept = stored.join(new.select(*S.PAIR_KEY), S.PAIR_KEY, "left_anti")
-    return kept.select(*S.ACTION_COLUMNS).unionByName(new.select(*S.ACTION_COLUMNS))
-
-
 def pair_keys(events: DataFrame) -> DataFrame:
     return valid_events(events).select(
         "session_id", "event_time", E.pair_key(F.col("user_id"), F.col("product_id")).alias("pair_key"))
