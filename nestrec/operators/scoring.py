@@ -125,9 +125,10 @@ def recommend_in_zone(requests: DataFrame, actions: DataFrame, listings: DataFra
         "product_id", "item_features", "level",
         *_level_keys(F.col("level"), F.col("district"), F.col("municipality"), F.col("parish")), "operation")
     cands = salted_join(req_zones, keyed, ZONE_KEY, F.col("product_id"), salt_buckets)
-    unseen = cands.join(seen, ["user_id", "product_id"], "left_anti")
-    scored = unseen.select("request_id", "user_id", "product_id", prediction().alias("prediction"))
-    passed = above_threshold(scored, threshold)
+    # Score and apply the threshold before removing seen listings, so only passing rows
+    # reach the anti-join (a shuffle when the seen set is too large to broadcast).
+    scored = cands.select("request_id", "user_id", "product_id", prediction().alias("prediction"))
+    passed = above_threshold(scored, threshold).join(seen, ["user_id", "product_id"], "left_anti")
     ranked = top_per_group(passed, ["request_id"], [F.col("prediction").desc(), F.col("product_id").asc()], k)
     return ranked.select("request_id", "user_id", "product_id", "prediction", F.col("rank").cast("int"))
 
