@@ -104,7 +104,7 @@ def pair_history(events: DataFrame, touched: DataFrame) -> DataFrame:
     return events.join(touched.select(*S.PAIR_KEY).distinct(), S.PAIR_KEY, "left_semi")
 
 
-def batch_sessions(events: DataFrame, gap: str = S.SESSION_GAP, chunk: str = "1 hour") -> DataFrame:
+def batch_sessions(events: DataFrame, gap: str = S.SESSION_GAP, chunk: str = "1 hour", spread: int = 64) -> DataFrame:
     """Sessions of each pair's valid events: a gap longer than ``gap`` starts a new one.
 
     One pair may hold a large share of all events, so sessions are not cut per pair in one
@@ -112,12 +112,13 @@ def batch_sessions(events: DataFrame, gap: str = S.SESSION_GAP, chunk: str = "1
     chunks. A session lying well inside its chunk is final. Only a chunk's first and last
     sessions can continue into a neighbouring chunk; those few rows (at most two per pair
     and chunk) are merged per pair in time order, joining two when the second starts no
-    more than ``gap`` after the first one's last event.
+    more than ``gap`` after the first one's last event. One window pass over all partial
+    sessions does both, with final sessions spread over ``spread`` groups per pair.
     """
     gap_us = F.expr(f"INTERVAL {gap}")
     chunk_us = _interval_micros(chunk)
-    t = F.col("event_time")
-    start_of_chunk = F.timestamp_micros(F.floor(F.unix_micros(t) / F.lit(chunk_us)) * F.lit(chunk_us))
+    micros = F.unix_micros(F.col("event_time"))
+    start_of_chunk = F.timestamp_micros(micros - F.pmod(micros, F.lit(chunk_us)))
     parts = (valid_events(events)
              .select("user_id", "product_id", "event_time", start_of_chunk.alias("chunk_start"))
              .groupBy("user_id", "product_id", "chunk_start", F.session_window("event_time", gap).alias("w"))
@@ -125,17 +126,20 @@ def batch_sessions(events: DataFrame, gap: str = S.SESSION_GAP, chunk: str = "1
                   F.count(F.lit(1)).alias("events")))
     chunk_end = F.col("chunk_start") + F.expr(f"INTERVAL {chunk_us} MICROSECONDS")
     edge = (F.col("first") <= F.col("chunk_start") + gap_us) | (F.col("last") + gap_us >= chunk_end)
-    parts = parts.select("user_id", "product_id", "first", "last", "events", edge.alias("edge"))
-    inner = parts.where(~F.col("edge"))
-    by_time = Window.partitionBy("user_id", "product_id").orderBy("first")
+    # Edge sessions of a pair share group 0 and are merged in time order. A session inside
+    # its chunk is final; such sessions are spread over other groups by their start, so a
+    # pair with many of them is not one window partition. In any group a session starts a
+    # new one unless it begins within ``gap`` of the previous one's last event, which only
+    # edge sessions of neighbouring chunks can do.
+    group = F.when(edge, F.lit(0)).otherwise(F.lit(1) + F.pmod(F.xxhash64("first"), F.lit(spread)))
+    parts = parts.select("user_id", "product_id", "first", "last", "events", group.alias("grp"))
+    by_time = Window.partitionBy("user_id", "product_id", "grp").orderBy("first")
     starts = F.coalesce(F.col("first") > F.lag("last").over(by_time) + gap_us, F.lit(True))
-    joined = (parts.where(F.col("edge"))
-              .withColumn("sid", F.sum(starts.cast("int")).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy("user_id", "product_id", "sid")
+    merged = (parts.withColumn("sid", F.sum(starts.cast("int")).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("user_id", "product_id", "grp", "sid")
               .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events")))
-    cols = ["user_id", "product_id", F.col("first").alias("session_start"),
-            (F.col("last") + gap_us).alias("session_end"), F.col("events").cast("bigint").alias("events")]
-    return inner.select(*cols).unionByName(joined.select(*cols))
+    return merged.select("user_id", "product_id", F.col("first").alias("session_start"),
+                         (F.col("last") + gap_us).alias("session_end"), F.col("events").cast("bigint").alias("events"))
 
 
 def _interval_micros(text: str) -> int:
