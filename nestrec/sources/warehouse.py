@@ -203,6 +203,9 @@ class Warehouse:
         staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
         incoming.write.mode("errorifexists").parquet(staging)
         incoming = self.spark.read.schema(incoming.schema).parquet(staging)
+        if incoming.isEmpty():
+            remove_path(self.spark, staging)
+            return
         stored = self._in_partitions(spec, incoming.select(spec.partition)).withColumn(PRIORITY, F.lit(0))
         merged = self._winners(spec, stored.unionByName(incoming))
         # Dynamic overwrite stages the new files and swaps in only the touched partitions at
