@@ -25,3 +25,12 @@ def test_unrolled_and_folded_dot_agree(spark):
             assert np.isclose(r["fast"], want, rtol=1e-12)
     assert got[20]["fast"] == 32.0
     assert got[21]["fast"] is None and got[22]["fast"] is None
+
+
+def test_keep_rows_keeps_true_rows_only(spark):
+    from nestrec.operators.common import keep_rows
+    df = spark.createDataFrame([(1, "a", 5.0), (2, None, None), (3, "c", -1.0)], "id int, s string, x double")
+    got = keep_rows(df, F.col("x") > 0, ["id", "s"]).collect()     # a null condition keeps nothing
+    assert [tuple(r) for r in got] == [(1, "a")] and keep_rows(df, F.col("x") > 0, ["id", "s"]).columns == ["id", "s"]
+    both = keep_rows(df, F.col("s").isNull() | (F.col("x") < 0), df.columns).orderBy("id").collect()
+    assert [r["id"] for r in both] == [2, 3]
