@@ -1,4 +1,4 @@
-"""Dot products: the compiled unrolled sum agrees exactly with the general fold."""
+"""Column helpers: the compiled dot product agrees with the general fold; keep_rows filters exactly."""
 
 from __future__ import annotations
 
