@@ -92,10 +92,9 @@ def fingerprint_components(fps: DataFrame, max_bits: int) -> DataFrame:
     rows = balls[0]
     for ball in balls[1:]:
         rows = rows.union(ball)
-    contested = stored(
-        rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high").select("key"), "contested-variants")
-    met = stored(rows.join(contested, "key"), "met-variants")
+    met = stored(rows.selectExpr(
+        "*", "min(component) OVER (PARTITION BY key) AS low", "max(component) OVER (PARTITION BY key) AS high")
+        .where("low < high").select("key", "fp", "component"), "met-variants")
     pairs = met.alias("x").join(met.alias("y"), "key").where(
         (F.col("x.component") < F.col("y.component"))
         & (F.bit_count(F.col("x.fp").bitwiseXOR(F.col("y.fp"))) <= max_bits))
