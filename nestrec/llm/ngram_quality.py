@@ -60,18 +60,26 @@ def _suffix(gram: str, order: int) -> Column:
     return F.col(gram).bitwiseAND(F.lit((1 << UNIT_BITS * order) - 1))
 
 
-def count_ngrams(texts: DataFrame) -> dict[int, DataFrame]:
-    """Counts ``(gram, count)`` of each order over the column ``text``.
+def count_blocks(dealt: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``(block, gram, count)``: the n-grams each block of documents holds, and how often its trusted ones do."""
+    def counted(key: tuple, rows: pd.DataFrame, ids: pd.DataFrame) -> pd.DataFrame:
+        grams, _ = _counted(rows["text"])
+        learnt, times = _counted(rows["text"][rows["doc_id"].isin(ids["doc_id"])])
+        counts = np.zeros(len(grams), np.int64)
+        counts[np.searchsorted(grams, learnt)] = times
+        block = rows["block"].iloc[0] if len(rows) else 0
+        return pd.DataFrame({"block": np.full(len(grams), block, np.int32), "gram": grams, "count": counts})
+    return stored(dealt.groupBy("block").cogroup(trusted.groupBy("block")).applyInPandas(
+        counted, "block int, gram long, count long"), "block-ngrams")
+
+
+def count_ngrams(blocks: DataFrame) -> dict[int, DataFrame]:
+    """Counts ``(gram, count)`` of each order in trusted text.
 
     The highest order counts occurrences. Each lower one counts the distinct units seen before the
     n-gram, as Kneser and Ney ask.
     """
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            grams, counts = _counted(batch["text"])
-            yield pd.DataFrame({"gram": grams, "count": counts})
-    tables = {ORDER: stored(texts.select("text").mapInPandas(partial, "gram long, count long").groupBy("gram").agg(
-        F.sum("count").alias("count")), f"counts-{ORDER}")}
+    tables = {ORDER: stored(blocks.where("count > 0").groupBy("gram").agg(F.sum("count").alias("count")), f"counts-{ORDER}")}
     for order in range(ORDER - 1, 0, -1):
         tables[order] = stored(tables[order + 1].select(_suffix("gram", order).alias("gram")).groupBy("gram").count(),
                                f"counts-{order}")
@@ -108,21 +116,21 @@ def probabilities(grams: DataFrame, counts: dict[int, DataFrame], order: int = O
                 (own + F.col("spare") * F.col("lower")) / F.col("total")).alias("p")))
 
 
-def perplexities(docs: DataFrame, counts: dict[int, DataFrame]) -> DataFrame:
+def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``(doc_id, lang, units, perplexity)`` for each row of ``docs(doc_id, lang, text)``; null if there is no text.
 
-    Texts are dealt into blocks of similar size. A block asks for the distinct n-grams it holds,
-    joins them with the sharded counts, and is scored with that slice of the model alone, so no
-    task needs the whole model and no n-gram is shuffled once per occurrence.
+    Texts are dealt into blocks of similar size, trusted ids with them. Each block reports its distinct n-grams
+    once, with their counts in trusted text; those are summed over all blocks into sharded count tables and
+    joined back, and the block is scored with that slice of the model alone. So no task needs the
+    whole model, and no n-gram is shuffled once per occurrence.
     """
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + chars // BLOCK_CHARS
-    dealt = docs.select("doc_id", "lang", "text", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast(
-        "int").alias("block")).repartition("block")
 
-    def wanted(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        grams, _ = _counted(rows["text"])
-        return pd.DataFrame({"block": np.full(len(grams), key[0], np.int32), "gram": grams})
+    def block(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(1 + chars // BLOCK_CHARS)).cast("int").alias("block")
+    dealt = docs.select("doc_id", "lang", "text", block(F.coalesce("doc_id", F.length("text")))).repartition("block")
+    blocks = count_blocks(dealt, trusted.where("doc_id IS NOT NULL").select("doc_id", block(F.col("doc_id"))))
+    model = stored(probabilities(blocks.select("gram").distinct(), count_ngrams(blocks)), "ngram-probabilities")
 
     def scored(key: tuple, rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         model = model.sort_values("gram")
@@ -132,9 +140,7 @@ def perplexities(docs: DataFrame, counts: dict[int, DataFrame]) -> DataFrame:
             return float(np.exp(costs[np.searchsorted(known, ngrams(text))].mean())) if text else None
         return pd.DataFrame({"doc_id": rows["doc_id"], "lang": rows["lang"], "units": rows["text"].str.len().fillna(0),
                              "perplexity": pd.Series([perplexity(t) for t in rows["text"]], rows.index, "float64")})
-    needed = stored(dealt.groupBy("block").applyInPandas(wanted, "block int, gram long"), "needed-ngrams")
-    model = stored(probabilities(needed.select("gram").distinct(), counts), "ngram-probabilities")
-    slices = needed.join(model, "gram")
+    slices = blocks.select("block", "gram").join(model, "gram")
     return dealt.groupBy("block").cogroup(slices.groupBy("block")).applyInPandas(
         scored, "doc_id long, lang string, units long, perplexity double")
 
@@ -153,10 +159,9 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     empty text has no perplexity and is not kept. A null language counts as one of its own. With no
     trusted text there is no limit and every text is kept. An empty table gives an empty result.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    known = trusted.select("doc_id").distinct()
-    counts = count_ngrams(rows.select("doc_id", "text").join(known, "doc_id", "left_semi"))
-    scores = stored(perplexities(rows, counts), "perplexities")
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+    known = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    scores = stored(perplexities(rows, known), "perplexities")
     limit = F.percentile_approx("perplexity", quantile, 1000) * slack
     models = scores.join(known, "doc_id", "left_semi")
     by_lang = models.groupBy(F.coalesce("lang", F.lit("")).alias("of_lang")).agg(limit.alias("own_limit"))

@@ -44,8 +44,7 @@ def test_perplexity_matches_plain_counts(spark, monkeypatch):
     rng = random.Random(1)
     texts = ["".join(rng.choices("abcde é", weights=[9, 5, 4, 2, 1, 6, 1], k=rng.randrange(1, 60))) for _ in range(40)] + ["xyz!"]
     docs = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
-    counts = ngram_quality.count_ngrams(docs.where("doc_id < 25"))
-    got = {r.doc_id: r.perplexity for r in ngram_quality.perplexities(docs, counts).collect()}
+    got = {r.doc_id: r.perplexity for r in ngram_quality.perplexities(docs, docs.where("doc_id < 25").select("doc_id")).collect()}
     assert len(got) == len(texts)
     for i, t in enumerate(texts):
         assert got[i] == pytest.approx(brute_perplexity(texts[:25], t), rel=1e-6)
