@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestrec.llm import decontaminate, mixing, ngram_quality, secret_scan, simhash
+from nestrec.llm import decontaminate, licences, mixing, ngram_quality, page_text, secret_scan, simhash, top_products
 from nestrec.tables import load
 
 #: The documents name no domain, so their sources are dealt to four domains by a checksum of the name.
@@ -56,3 +56,19 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "documents")
     return mixing.mix(docs, MIXTURE_LEVELS, MIXTURE_WEIGHTS, mixing.words("text")).select(
         "doc_id", F.expr(MIXTURE_LEVELS["domain"]).alias("domain"), "lang", "source", "repeats")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the highest inner product for every twentieth embedding, among all."""
+    return top_products.top_products(load(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20, scale=64)
+
+
+def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence statements of every document, by paragraph."""
+    return licences.find_licences(load(spark, data_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    pages = load(spark, data_dir, "pages").select("page_id", "url", "html")
+    return page_text.extract(pages).withColumn("n_chars", F.length("text").cast("long"))
