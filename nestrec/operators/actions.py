@@ -101,7 +101,7 @@ def touched_pairs(decoded: DataFrame) -> DataFrame:
 
 def pair_history(events: DataFrame, touched: DataFrame) -> DataFrame:
     """Every stored event of the touched (user_id, product_id) pairs, each once."""
-    return events.join(touched.select(*S.PAIR_KEY).distinct(), S.PAIR_KEY, "left_semi")
+    return events.join(touched.select(*S.PAIR_KEY).distinct(), S.PAIR_KEY, "left_semi").select(*events.columns)
 
 
 def batch_sessions(events: DataFrame, gap: str = S.SESSION_GAP, chunk: str = "1 hour", spread: int = 64) -> DataFrame:

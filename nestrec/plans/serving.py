@@ -9,7 +9,7 @@ from nestrec.operators import ratings as RT
 from nestrec.operators import scoring as SC
 from nestrec.operators import similarity as SIM
 from nestrec.session import new_work_dir
-from nestrec.tables import load
+from nestrec.tables import load, write_json_lines
 
 # Listing whose neighbours the cosine job lists.
 COSINE_REFERENCE_LISTING = 3000000017
@@ -69,11 +69,9 @@ def user_product_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each recommendation as a JSON line to a fresh output folder and return what was written."""
+    """Write each recommendation as a JSON object on a line of its own and return the objects with their keys."""
     served = SC.served_json(recommend_in_zone(spark, data_dir), load(spark, data_dir, "listings"))
-    path = new_work_dir(spark, "recommendations-json")
-    served.write.json(path)
-    return spark.read.schema("request_id bigint, product_id bigint, json string").json(path)
+    return write_json_lines(served, new_work_dir(spark, "recommendations-json"))
 
 
 def recommend_users(spark: SparkSession, data_dir: str) -> DataFrame:

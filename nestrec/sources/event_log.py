@@ -45,7 +45,11 @@ def _kind(v: Column) -> Column:
 def parse_lines(log: DataFrame) -> DataFrame:
     """Add the decoded event fields and a ``reason`` (null when the line decodes)."""
     doc = F.col("_doc")
-    parsed = log.select("*", F.try_parse_json(F.col("value")).alias("_doc")).select(
+    # The parser stops after the first value of a line, so the line is read as the first of two
+    # elements: the second is missing if text follows the object, and a third shows a second object.
+    held = log.select("*", F.try_parse_json(F.concat(F.lit("["), "value", F.lit(",0]"))).alias("_held"))
+    alone = F.variant_get("_held", "$[1]", "variant").isNotNull() & F.variant_get("_held", "$[2]", "variant").isNull()
+    parsed = held.select("*", F.when(alone, F.variant_get("_held", "$[0]", "variant")).alias("_doc")).select(
         "*",
         F.variant_get(doc, "$.sessionId", "variant").alias("_sid"),
         F.variant_get(doc, "$.eventTime", "variant").alias("_et"),

@@ -114,12 +114,13 @@ class Warehouse:
         return rows.select(*cols).select("*", F.lit(deleted).alias(DELETED),
                                         spec.partition_expr().alias(spec.partition))
 
-    def _write(self, spec: TableSpec, rows: DataFrame, path: str, mode: str) -> None:
+    def _write(self, spec: TableSpec, rows: DataFrame, path: str, replace: str) -> None:
+        """Write over the whole table (``replace`` is "static") or the partitions of ``rows`` ("dynamic")."""
         # Rebalance clusters rows by partition and lets adaptive execution split a large day or
         # bucket into tasks of the advisory size, so a hot partition never lands in one task
         # and a small one is not cut into many tiny files.
         (rows.hint("rebalance", spec.partition)
-         .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .write.mode("overwrite").option("partitionOverwriteMode", replace)
          .partitionBy(spec.partition).parquet(path))
 
     # -- whole-table operations -----------------------------------------------------------
@@ -129,7 +130,7 @@ class Warehouse:
         if rows is None:
             rows = self.spark.createDataFrame([], spec.schema)
         staged = self._winners(spec, self._to_storage(spec, rows).withColumn(PRIORITY, F.lit(0)))
-        self._write(spec, staged, self.path(table), "overwrite")
+        self._write(spec, staged, self.path(table), "static")
 
     def reset(self) -> None:
         for table in self.specs:
@@ -210,5 +211,5 @@ class Warehouse:
         merged = self._winners(spec, stored.unionByName(incoming))
         # Dynamic overwrite stages the new files and swaps in only the touched partitions at
         # commit, after every task has finished reading the stored ones.
-        self._write(spec, merged, self.path(table), "overwrite")
+        self._write(spec, merged, self.path(table), "dynamic")
         remove_path(self.spark, staging)

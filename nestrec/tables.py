@@ -12,3 +12,14 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
+    """Write the objects in the column ``json`` to ``<path>/lines``, one a line, and return ``rows``.
+
+    The rows are computed once, into ``<path>/rows``; the lines and the result are read from there.
+    """
+    rows.write.parquet(f"{path}/rows")
+    written = rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/rows")
+    written.select("json").write.text(f"{path}/lines")
+    return written

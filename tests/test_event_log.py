@@ -90,3 +90,9 @@ def test_reject_reasons_are_specific(spark):
     assert reasons[12] == "not valid JSON"
     assert reasons[13] == "not a JSON object"
 
+
+def test_a_line_holds_one_object_alone(spark):
+    good = '{"sessionId":"a","eventTime":1711500000000}'
+    lines = [good, f" {good} ", f"{good} trailing", f"{good}{good}", f"{good},{good}", f"{good}] more", "", "[]"]
+    log = spark.createDataFrame([(i, None, v) for i, v in enumerate(lines)], "line_id long, log_day date, value string")
+    assert sorted(r["line_id"] for r in EL.decode(log).collect()) == [0, 1]
