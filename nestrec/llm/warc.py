@@ -68,7 +68,7 @@ def decoded(fields: list[tuple[str, str]], body: bytes) -> str:
 
 def plain_text(page: str) -> str:
     """All visible text of a page, one line per block, white space within a line made single spaces."""
-    lines = html.unescape(TAG.sub("", BREAK.sub("\x00", re.sub(r"\s+", " ", HIDDEN.sub(" ", page))))).split("\x00")
+    lines = html.unescape(TAG.sub("", BREAK.sub("\x00", HIDDEN.sub(" ", page)))).split("\x00")
     return "\n".join(line for line in (" ".join(x.split()) for x in lines) if line)
 
 
