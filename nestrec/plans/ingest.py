@@ -7,6 +7,8 @@ stored afterwards. Running a job twice on the same input leaves the same table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,6 +21,8 @@ from nestrec.sources.warehouse import Warehouse
 from nestrec.session import new_work_dir
 from nestrec.tables import load, table_path
 
+LOGGER = logging.getLogger(__name__)
+
 # Day folders read by the log scan job.
 SCAN_DAYS = ["2024-03-27", "2024-03-29", "2024-04-02"]
 
@@ -40,7 +44,8 @@ WHERE log_day IN ({", ".join(f"DATE '{d}'" for d in SCAN_DAYS)})
 def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every line to a fresh output folder as text records and return what it holds."""
     path = new_work_dir(spark, "published")
-    EL.publish(_log(spark, data_dir), "text", path)
+    published = EL.publish(_log(spark, data_dir), "text", path)
+    LOGGER.info("published %d log lines", published.get["lines"])
     return EL.read_published(spark, path)
 
 
@@ -70,20 +75,33 @@ def _stored_events(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
     wh.create("events", load(spark, data_dir, "property_events"))
 
 
-def ingest_log(wh: Warehouse, log: DataFrame, quarantine: str) -> int:
-    """Decode log lines once, write rejects with their reason to ``quarantine`` and upsert the events.
+def _decoded_lines(log: DataFrame, quarantine: str) -> DataFrame:
+    """Decode log lines once, write rejects with their reason to ``quarantine`` and return the rest."""
+    path = new_work_dir(log.sparkSession, "parsed")
+    EL.parse_lines(log).write.parquet(path)
+    parsed = log.sparkSession.read.parquet(path)
+    parsed.where(F.col("reason").isNotNull()).select("line_id", "log_day", "value", "reason").write.mode(
+        "append").parquet(quarantine)
+    LOGGER.info("read %d log lines", parsed.count())
+    return parsed.where(F.col("reason").isNull())
+
+
+def ingest_log(wh: Warehouse, log: DataFrame, quarantine: str) -> None:
+    """Upsert the events of log lines whose ``line_id`` gives their order; rejects go to ``quarantine``."""
+    wh.upsert("events", EL.as_stored_events(_decoded_lines(log, quarantine)))
+
 
-    Returns the number of lines read.
+def ingest_text_log(wh: Warehouse, log: DataFrame, quarantine: str) -> None:
+    """Upsert the events of plain text logs; rejects go to ``quarantine``.
+
+    Each key keeps its last line. That replaces any stored row, since it takes the greatest
+    stored arrival number and the newer write wins among equals; a second run changes nothing.
     """
-    spark = log.sparkSession
-    parsed_path = f"{wh.root}/_parsed"
-    parsed = EL.parse_lines(log)
-    parsed.select(*EL.DECODED_COLUMNS, "value", "reason").write.mode("errorifexists").parquet(parsed_path)
-    stage = spark.read.parquet(parsed_path)
-    stage.where(F.col("reason").isNotNull()).select("line_id", "log_day", "value", "reason").write.mode(
-        "append").parquet(quarantine)
-    wh.upsert("events", EL.as_stored_events(stage.where(F.col("reason").isNull())))
-    return stage.count()
+    place = F.struct("log_day", "file_name", "piece", "line_id")
+    last = (_decoded_lines(log, quarantine).groupBy(*S.EVENT_KEY)
+            .agg(F.max_by(F.struct("user_id", "product_id", "action"), place).alias("row")))
+    newest = wh.read("events").agg(F.max("arrival_seq")).first()[0] or 0
+    wh.upsert("events", last.select(*S.EVENT_KEY, "row.*", F.lit(newest).cast("bigint").alias("arrival_seq")))
 
 
 def events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +118,14 @@ def event_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("events")
 
 
+def text_log_ingest(spark: SparkSession, log_root: str, data_dir: str) -> DataFrame:
+    """Ingest the plain text day folders under ``log_root`` into the stored events."""
+    wh = _warehouse(spark, "text-log-ingest")
+    _stored_events(spark, data_dir, wh)
+    ingest_text_log(wh, EL.scan_text_log(spark, log_root), f"{wh.root}/quarantine")
+    return wh.read("events").drop("arrival_seq")
+
+
 EVENTS_UPSERT_SQL = """
 WITH new AS (
   SELECT json_extract_string(value, '$.sessionId') AS session_id,
@@ -166,6 +192,14 @@ def products_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("catalogue")
 
 
+def catalogue_charset_load(spark: SparkSession, files: str, charset: str, data_dir: str) -> DataFrame:
+    """Replace the catalogue with delivered text files in the character set ``charset``."""
+    wh = _warehouse(spark, "charset-load")
+    wh.create("catalogue", load(spark, data_dir, "listings"))
+    reload_catalogue(wh, CF.read_feed_files(spark, files, charset), replace=True)
+    return wh.read("catalogue")
+
+
 def listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivery into the stored catalogue by listing id; unmentioned listings stay."""
     wh = _warehouse(spark, "listings-upsert")

@@ -38,6 +38,22 @@ def scan_log(spark: SparkSession, path: str, days: Iterable[str] | None = None)
     return df
 
 
+def scan_text_log(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:
+    """Read plain text logs kept in one folder per day, all days or the listed ones.
+
+    A folder's name ends in its day, as in ``2024-03-27`` or ``log_day=2024-03-27``. Returns
+    (log_day, file_name, piece, line_id, value); the first four give the order of all lines,
+    into however many pieces Spark cuts a file.
+    """
+    digits = "[0-9]"
+    names = [f"{digits * 4}-{digits * 2}-{digits * 2}"] if days is None else sorted({str(d) for d in days})
+    lines = spark.read.option("lineSep", "\n").text([f"{root.rstrip('/')}/*{name}" for name in names])
+    path = F.col("_metadata.file_path")
+    return lines.select(
+        F.to_date(F.regexp_extract(path, r"(\d{4}-\d{2}-\d{2})/[^/]*$", 1)).alias("log_day"), path.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("piece"), F.monotonically_increasing_id().alias("line_id"), "value")
+
+
 def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
