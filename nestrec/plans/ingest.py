@@ -192,7 +192,7 @@ def products_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("catalogue")
 
 
-def catalogue_charset_load(spark: SparkSession, files: str, charset: str, data_dir: str) -> DataFrame:
+def catalogue_charset_load(spark: SparkSession, files: str | list[str], charset: str, data_dir: str) -> DataFrame:
     """Replace the catalogue with delivered text files in the character set ``charset``."""
     wh = _warehouse(spark, "charset-load")
     wh.create("catalogue", load(spark, data_dir, "listings"))
