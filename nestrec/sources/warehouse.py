@@ -2,24 +2,23 @@
 
 Three tables keep the application state: ``events`` keyed by (session_id, event_time),
 ``actions`` keyed by (user_id, product_id) and ``catalogue`` keyed by product_id.
-Parquet has no MERGE, so an upsert rewrites only the partitions that hold touched keys:
-
-1. the distinct partitions of the new rows are found (bounded by the partition count) and
-   only those folders are scanned;
-2. the stored rows of those partitions are merged with the new rows, one winner per key;
-3. the merge is written with dynamic partition overwrite: Spark stages the new files and
-   replaces only the touched partitions when the job commits.
-
-Events are partitioned by event day (time-ranged queries prune days); actions and the
-catalogue by a hash bucket of their leading key, so an upsert touches few files per key
-and no bucket grows with one hot user. A deletion is stored as a tombstone row so that a
-bucket that loses every row still gets rewritten; readers never see tombstones.
-This assumes one writer at a time and is not atomic for concurrent readers.
+
+Nothing that is stored is ever changed. Every write makes a folder of its own under the table,
+numbered in order, and counts once Spark has marked it complete:
+
+* ``<number>-table`` holds a whole table, one row per key, partitioned by event day or by a hash
+  bucket of the key;
+* ``<number>-rows`` holds the rows of one upsert as they came. A deletion is a row too.
+
+Readers take the newest whole table and the upserts after it, and pick one winner per key. So an
+upsert costs as much as its own rows, a write that is cut short loses nothing and is not seen, and
+a DataFrame read earlier keeps its files. ``compact`` folds upserts into a new whole table; folders
+before it are no longer read and may be removed once no reader is left that began on them.
+This assumes one writer per table at a time.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,27 +28,28 @@ from pyspark.sql import types as T
 from nestrec import schemas as S
 
 DELETED = "_deleted"
-PRIORITY = "_priority"
-# Most partitions an upsert or key lookup lists explicitly for pruning (days or buckets).
-MAX_PRUNED_PARTITIONS = 10_000
+WRITE = "_write"
+WHOLE, ADDED = "table", "rows"
 
 
 class MissingTableError(RuntimeError):
     """A writer was asked to change a table that does not exist."""
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote itself (callers never pass a path they were given)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class TableSpec:
     def partition_expr(self) -> Column:
         if self.name == "events":
             return F.to_date(F.col("event_time"))
-        return F.pmod(F.xxhash64(F.col(self.key[0])), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
 
 
 def events_spec() -> TableSpec:
@@ -73,7 +73,7 @@ def events_spec() -> TableSpec:
 
 
 def actions_spec(buckets: int = 64) -> TableSpec:
-    return TableSpec("actions", S.ACTION_SCHEMA, tuple(S.PAIR_KEY), "user_bucket", None, buckets)
+    return TableSpec("actions", S.ACTION_SCHEMA, tuple(S.PAIR_KEY), "pair_bucket", None, buckets)
 
 
 def catalogue_spec(buckets: int = 16) -> TableSpec:
@@ -98,118 +98,121 @@ class Warehouse:
 
     def _storage_schema(self, spec: TableSpec) -> T.StructType:
         fields = [T.StructField(f.name, f.dataType, True) for f in spec.schema.fields]
-        fields.append(T.StructField(DELETED, T.BooleanType(), True))
-        fields.append(T.StructField(spec.partition, T.DateType() if spec.name == "events" else T.IntegerType(), True))
-        return T.StructType(fields)
+        return T.StructType([
+            *fields, T.StructField(DELETED, T.BooleanType()), T.StructField(WRITE, T.LongType()),
+            T.StructField(spec.partition, T.DateType() if spec.name == "events" else T.IntegerType())])
+
+    def _folders(self, table: str) -> list[str]:
+        """Names of the table's folders in the order of their writes, incomplete ones included."""
+        fs, hpath = _file_system(self.spark, self.path(table))
+        return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+    def _current(self, table: str) -> list[str]:
+        """Paths of the newest whole table and of the upserts after it; none if there is no table."""
+        current: list[str] = []
+        for name in reversed(self._folders(table)):
+            path = f"{self.path(table)}/{name}"
+            if path_exists(self.spark, f"{path}/_SUCCESS"):
+                current.insert(0, path)
+                if name.endswith(WHOLE):
+                    return current
+        return []
 
     def exists(self, table: str) -> bool:
-        return path_exists(self.spark, self.path(table))
+        return bool(self._current(table))
 
     def require(self, table: str) -> None:
         if not self.exists(table):
             raise MissingTableError(f"table '{table}' does not exist under {self.root}")
 
-    def _to_storage(self, spec: TableSpec, rows: DataFrame, deleted: bool = False) -> DataFrame:
+    def _to_storage(self, spec: TableSpec, rows: DataFrame, write: int, deleted: bool = False) -> DataFrame:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
-        return rows.select(*cols).select("*", F.lit(deleted).alias(DELETED),
-                                        spec.partition_expr().alias(spec.partition))
+        return rows.select(*cols).select("*", F.lit(deleted).alias(DELETED), F.lit(write).cast("bigint").alias(WRITE),
+                                         spec.partition_expr().alias(spec.partition))
 
-    def _write(self, spec: TableSpec, rows: DataFrame, path: str, replace: str) -> None:
-        """Write over the whole table (``replace`` is "static") or the partitions of ``rows`` ("dynamic")."""
-        # Rebalance clusters rows by partition and lets adaptive execution split a large day or
-        # bucket into tasks of the advisory size, so a hot partition never lands in one task
-        # and a small one is not cut into many tiny files.
-        (rows.hint("rebalance", spec.partition)
-         .write.mode("overwrite").option("partitionOverwriteMode", replace)
-         .partitionBy(spec.partition).parquet(path))
+    def _next_write(self, table: str) -> int:
+        folders = self._folders(table)
+        return int(folders[-1].split("-")[0]) + 1 if folders else 0
 
     # -- whole-table operations -----------------------------------------------------------
     def create(self, table: str, rows: DataFrame | None = None) -> None:
-        """Drop the table if it exists and create it with its fixed schema, empty or with rows."""
-        spec = self.specs[table]
+        """Start the table anew with its fixed schema, empty or with rows; what it held before is gone."""
+        spec, write = self.specs[table], self._next_write(table)
         if rows is None:
             rows = self.spark.createDataFrame([], spec.schema)
-        staged = self._winners(spec, self._to_storage(spec, rows).withColumn(PRIORITY, F.lit(0)))
-        self._write(spec, staged, self.path(table), "static")
+        # Rebalance clusters rows by partition and lets adaptive execution split a large day or
+        # bucket into tasks of the advisory size, so a hot partition never lands in one task
+        # and a small one is not cut into many tiny files.
+        (self._winners(spec, self._to_storage(spec, rows, write)).hint("rebalance", spec.partition)
+         .write.partitionBy(spec.partition).parquet(f"{self.path(table)}/{write:012d}-{WHOLE}"))
+
+    def compact(self, table: str) -> None:
+        """Fold all upserts into a new whole table, which is then read without a shuffle."""
+        self.create(table, self.read(table))
 
     def reset(self) -> None:
         for table in self.specs:
             self.create(table)
 
-    def raw(self, table: str) -> DataFrame:
-        spec = self.specs[table]
-        return self.spark.read.schema(self._storage_schema(spec)).parquet(self.path(table))
+    def _versions(self, spec: TableSpec) -> tuple[DataFrame, bool]:
+        """Every stored row that may count, and whether a key can have several."""
+        current = self._current(spec.name)
+        if not current:
+            raise MissingTableError(f"table '{spec.name}' does not exist under {self.root}")
+        reader = self.spark.read.schema(self._storage_schema(spec))
+        whole = reader.parquet(current[0])
+        return (whole.unionByName(reader.parquet(*current[1:])), True) if current[1:] else (whole, False)
+
+    def _live(self, spec: TableSpec, rows: DataFrame, several: bool) -> DataFrame:
+        rows = self._winners(spec, rows) if several else rows
+        return rows.where(~F.col(DELETED)).select(*[f.name for f in spec.schema.fields])
 
     def read(self, table: str) -> DataFrame:
-        """Typed scan of the live rows with the table's declared columns."""
-        self.require(table)
+        """The live rows with the table's declared columns."""
         spec = self.specs[table]
-        return self.raw(table).where(~F.col(DELETED)).select(*[f.name for f in spec.schema.fields])
+        return self._live(spec, *self._versions(spec))
 
     def rows_for_keys(self, table: str, keys: DataFrame) -> DataFrame:
-        """Live rows whose key is in ``keys``, reading only the partitions those keys fall in.
+        """Live rows whose key is in ``keys``.
 
-        The partition values of the keys (event days or key buckets: a bounded set) prune
-        the scan before the key semi-join.
+        The keys' event days or buckets are fetched first and given to the scan as literals, so
+        Spark reads only their folders. Winners are chosen among the wanted keys' rows alone.
         """
         spec = self.specs[table]
+        rows, several = self._versions(spec)
         wanted = keys.select(*spec.key).distinct()
-        stored = self._in_partitions(spec, wanted.select(spec.partition_expr().alias(spec.partition)))
-        live = stored.where(~F.col(DELETED)).select(*[f.name for f in spec.schema.fields])
-        return live.join(wanted, list(spec.key), "left_semi")
-
-    def _in_partitions(self, spec: TableSpec, parts: DataFrame) -> DataFrame:
-        """Stored rows of the partitions listed in ``parts`` (a column named like the partition).
-
-        The partition values (event days or key buckets, a set bounded by the table layout)
-        are fetched first and applied as a literal filter, so Spark prunes the scan to those
-        folders when it plans it. A runtime semi-join would not prune, since the partition
-        values come from an aggregate with no selective filter. Beyond ``MAX_PRUNED_PARTITIONS``
-        values the whole table is read and semi-joined to them (adaptive execution picks the
-        join by measured size).
+        parts = [r[0] for r in wanted.select(spec.partition_expr()).distinct().collect()]
+        pruned = rows.where(F.col(spec.partition).isin(parts)) if parts else rows.where(F.lit(False))
+        return self._live(spec, pruned.join(wanted, list(spec.key), "left_semi"), several)
+
+    def rows_like(self, table: str, wanted: DataFrame) -> DataFrame:
+        """Live rows that agree with some row of ``wanted`` on all of its columns, which need not be the key.
+
+        Only the keys that ever had such a row are looked at again, not the whole table.
         """
-        values = [r[0] for r in parts.distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()]
-        raw = self.raw(spec.name)
-        if len(values) > MAX_PRUNED_PARTITIONS:
-            return raw.join(parts.distinct(), spec.partition, "left_semi")
-        if not values:
-            return raw.where(F.lit(False))
-        return raw.where(F.col(spec.partition).isin(values))
+        spec = self.specs[table]
+        rows, several = self._versions(spec)
+        found = rows.join(wanted, wanted.columns, "left_semi")
+        if several:
+            found = rows.join(found.select(*spec.key).distinct(), list(spec.key), "left_semi")
+        return self._live(spec, found, several).join(wanted, wanted.columns, "left_semi")
 
     # -- keyed upsert -----------------------------------------------------------------------
     def _winners(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """One row per key: the greatest order column, then the newest write, then the payload."""
-        payload = [f.name for f in spec.schema.fields] + [DELETED, spec.partition]
-        rank_parts = []
-        if spec.order_by:
-            rank_parts.append(F.col(spec.order_by))
-        rank_parts.append(F.col(PRIORITY))
-        rank_parts += [F.col(c) for c in payload if c not in spec.key]
-        best = F.max_by(F.struct(*[F.col(c) for c in payload]), F.struct(*rank_parts))
+        """One row per key: the greatest order column, then the newest write, a deletion, then the payload."""
+        payload = [f.name for f in self._storage_schema(spec).fields]
+        first = [*([spec.order_by] if spec.order_by else []), WRITE, DELETED]
+        rank = first + [c for c in payload if c not in first and c not in spec.key]
+        best = F.max_by(F.struct(*payload), F.struct(*rank))
         return rows.groupBy(*spec.key).agg(best.alias("_row")).select("_row.*")
 
     def upsert(self, table: str, new_rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
-        """Insert or replace ``new_rows`` by key and delete ``deleted_keys``, touching only their partitions."""
+        """Insert or replace ``new_rows`` by key and delete ``deleted_keys``; only these rows are written."""
         self.require(table)
-        spec = self.specs[table]
-        incoming = self._to_storage(spec, new_rows).withColumn(PRIORITY, F.lit(1))
+        spec, write = self.specs[table], self._next_write(table)
+        incoming = self._to_storage(spec, new_rows, write)
         if deleted_keys is not None:
-            tomb = deleted_keys.select(*spec.key)
-            for f in spec.schema.fields:
-                if f.name not in spec.key:
-                    tomb = tomb.withColumn(f.name, F.lit(None).cast(f.dataType))
-            incoming = incoming.unionByName(self._to_storage(spec, tomb, deleted=True).withColumn(PRIORITY, F.lit(2)))
-        # The new rows are written once: the touched-partition scan and the merge both read
-        # them, so they are not computed twice, and a lost executor re-reads them from storage.
-        staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        incoming.write.mode("errorifexists").parquet(staging)
-        incoming = self.spark.read.schema(incoming.schema).parquet(staging)
-        if incoming.isEmpty():
-            remove_path(self.spark, staging)
-            return
-        stored = self._in_partitions(spec, incoming.select(spec.partition)).withColumn(PRIORITY, F.lit(0))
-        merged = self._winners(spec, stored.unionByName(incoming))
-        # Dynamic overwrite stages the new files and swaps in only the touched partitions at
-        # commit, after every task has finished reading the stored ones.
-        self._write(spec, merged, self.path(table), "dynamic")
-        remove_path(self.spark, staging)
+            rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in spec.schema.fields if f.name not in spec.key]
+            incoming = incoming.unionByName(
+                self._to_storage(spec, deleted_keys.select(*spec.key, *rest), write, deleted=True))
+        incoming.write.parquet(f"{self.path(table)}/{write:012d}-{ADDED}")
