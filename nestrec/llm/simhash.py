@@ -127,11 +127,14 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                        max_bits: int = 3) -> DataFrame:
     """The documents left when each near-duplicate group keeps the one with its smallest id.
 
-    All columns of ``docs`` are returned. Of rows that repeat the kept id one stays. Rows with a
-    null id cannot be named by a group: they stay, once per text.
+    All columns of ``docs`` are returned. Of rows that repeat both the kept id and its text one stays;
+    rows that share an id but not their text are told apart. Rows with a null id cannot be named by a
+    group: they stay, once per text.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    dropped = near_duplicates(rows, "doc_id", "text", shingle_words, max_bits).where(
-        "doc_id <> component_id").select("doc_id").distinct()
-    return (rows.select("row", "doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("nameless"))
-            .join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "nameless"]).select("row.*"))
+    content = F.xxhash64(text)
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), content.alias("content"), F.when(
+        F.col(doc_id).isNotNull(), F.struct(F.col(doc_id).alias("id"), content.alias("content"))).alias("name"))
+    dropped = near_duplicates(rows, "name", "text", shingle_words, max_bits).where(
+        "doc_id <> component_id").select(F.col("doc_id").alias("name")).distinct()
+    return (rows.select("row", "name", "content").join(dropped, "name", "left_anti")
+            .dropDuplicates(["name", "content"]).select("row.*"))
