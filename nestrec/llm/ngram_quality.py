@@ -20,6 +20,7 @@ ORDER = 4
 UNIT_BITS = 16
 BLOCK_CHARS = 16_000_000        # text scored against one slice of the model
 CHUNK_UNITS = 1 << 20           # text turned into n-grams at once
+HELD_BACK = 5                   # one trusted text in so many sets the limits and is not learnt
 
 
 def ngrams(text: str) -> np.ndarray:
@@ -146,26 +147,28 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-          quantile: float = 0.99, slack: float = 1.25, deviation: float = 1.5) -> DataFrame:
+          quantile: float = 0.95, slack: float = 1.1, deviation: float = 2.0) -> DataFrame:
     """Decide for each document whether it reads like trusted text of its language.
 
-    ``trusted`` holds the ids of trusted documents in a column ``doc_id``. The model learns from all of them, and
-    a document is kept if its perplexity is at most ``slack`` times the ``quantile`` of the
-    perplexities of trusted documents in its language, or in all languages where that one has none.
+    ``trusted`` holds the ids of trusted documents in a column ``doc_id``. The model learns from most of them.
+    The others, chosen by a hash of the id, show what unseen good text scores, which a small corpus makes
+    much higher than learnt text: a document is kept if its perplexity is at most ``slack`` times the
+    ``quantile`` of theirs in its language, or in all languages where that one has none.
     Short texts vary more, so the limit is raised by the standard error of a text's mean surprise,
     ``deviation`` being the standard deviation of one character's.
 
     Returns ``doc_id``, ``lang``, ``perplexity``, ``limit`` and ``keep`` for every row. A null or
     empty text has no perplexity and is not kept. A null language counts as one of its own. With no
-    trusted text there is no limit and every text is kept. An empty table gives an empty result.
+    trusted text held back there is no limit and every text is kept. An empty table gives an empty result.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     known = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    scores = stored(perplexities(rows, known), "perplexities")
+    learnt = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_BACK)) > 0
+    scores = stored(perplexities(rows, known.where(learnt)), "perplexities")
     limit = F.percentile_approx("perplexity", quantile, 1000) * slack
-    models = scores.join(known, "doc_id", "left_semi")
-    by_lang = models.groupBy(F.coalesce("lang", F.lit("")).alias("of_lang")).agg(limit.alias("own_limit"))
-    overall = models.agg(limit).first()[0]
+    unseen = scores.join(known.where(~learnt), "doc_id", "left_semi")
+    by_lang = unseen.groupBy(F.coalesce("lang", F.lit("")).alias("of_lang")).agg(limit.alias("own_limit"))
+    overall = unseen.agg(limit).first()[0]
     return (scores.join(by_lang, F.coalesce(scores["lang"], F.lit("")) == by_lang["of_lang"], "left")
             .withColumn("limit", F.coalesce("own_limit", F.lit(overall).cast("double")) * F.exp(
                 deviation / F.sqrt(F.greatest("units", F.lit(1)))))
