@@ -1,24 +1,27 @@
 """Benchmark items that leaked into training documents, edited copies included.
 
-Rare word n-grams of the test items seed the search; passages around shared seeds are then aligned
-with the items after Smith and Waterman, which tolerates changed, added and missing words.
+Word n-grams of the test items seed the search; passages that share enough seeds with an item are then
+aligned with it after Smith and Waterman, which tolerates changed, added and missing words.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestrec.llm.storage import stored
 
 SEED_WORDS = 3
-FILTER_BITS = 26                # the seed filter is a table of 2^26 bits (8 MiB) for any benchmark
+#: Places of a seed's words in a document: side by side, or with one added word among them.
+SHAPES = ((0, 1, 2), (0, 1, 3), (0, 2, 3))
+FILTER_BITS = 25                # the seed filter is a table of 2^25 bytes (32 MiB) for any benchmark
 MATCH, MISMATCH, GAP = 2, -1, -1
 WORD = re.compile(r"\w+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -29,25 +32,47 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter((crc32(w.encode()) for w in WORD.findall((text or "").lower())), np.uint32)
 
 
-def seeds(words: np.ndarray, n: int = SEED_WORDS) -> np.ndarray:
-    """64-bit hash of each run of ``n`` words, or of the whole sequence if it is shorter."""
-    n = min(n, len(words))
-    out = np.zeros(max(0, len(words) - n + 1) if n else 0, np.uint64)
-    for i in range(n):
-        out = (out ^ words[i:len(words) - n + 1 + i]) * MIX
+def seeds(words: np.ndarray, shape: tuple[int, ...] = SHAPES[0]) -> np.ndarray:
+    """64-bit hash of the words at the places ``shape`` from each word on, as far as they fit."""
+    size = max(0, len(words) - shape[-1])
+    out = np.zeros(size, np.uint64)
+    for place in shape:
+        out = (out ^ words[place:place + size]) * MIX
         out ^= out >> np.uint64(29)
     return out
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def seeds_needed(length: int, min_score: float) -> int:
+    """How many seeds of an item of ``length`` words are left in any copy that scores ``min_score``.
+
+    Such a copy loses at most ``2 * length * (1 - min_score)`` points. An added word costs one point, a changed
+    or missing one three, and none of them spoils more seeds than it costs points: a seed
+    survives one added word, and lies over three words.
+    """
+    return max(1, math.ceil((2 * min_score - 1) * length - (SEED_WORDS - 1) - 1e-9))
 
 
-def _cut_passages(words: np.ndarray, hits: np.ndarray, reach: int) -> Iterator[tuple[int, int]]:
-    """Word ranges around groups of two or more hits that lie within ``reach`` words of each other."""
-    for group in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1):
-        if len(group) > 1 or len(words) < 2 * SEED_WORDS and len(group):
-            yield max(0, group[0] - reach), min(len(words), group[-1] + SEED_WORDS + reach)
+def _cut_passages(words: np.ndarray, needed: np.ndarray, reach: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Word ranges that may hold a copy, with the known seeds inside.
+
+    ``needed`` tells for each slot of the filter how many seeds the least demanding item with such a seed asks for,
+    and is 0 if there is none. A seed counts if so many lie within ``reach`` words, the length of the longest copy.
+    """
+    at, grams, ends = [], [], []
+    for shape in SHAPES:
+        found = seeds(words, shape)
+        hits = np.flatnonzero(needed[(found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+        at.append(hits)
+        grams.append(found[hits])
+        ends.append(hits + shape[-1] + 1)
+    order = np.argsort(np.concatenate(at), kind="stable")
+    at, grams, ends = (np.concatenate(x)[order] for x in (at, grams, ends))
+    near = np.searchsorted(at, at + reach, "right") - np.searchsorted(at, at - reach)
+    kept = at[near >= needed[(grams >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]]
+    for group in np.split(kept, np.flatnonzero(np.diff(kept) > reach) + 1):
+        if len(group):
+            start, end = max(0, group[0] - reach), min(len(words), group[-1] + reach)
+            yield start, end, np.unique(grams[(at >= start) & (ends <= end)])
 
 
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
@@ -79,10 +104,10 @@ def leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
     document as a share of a verbatim copy's score. Null and empty texts match nothing; rows with a
     null id are reported under it; repeated rows count once; empty tables give an empty result.
 
-    Documents are read once. Their n-grams are looked up in a bit table of fixed size that marks the
-    items' n-grams, and only passages where several fall close together are shuffled, each distinct
-    passage once however many documents repeat it. Passages meet items on the rarer half of each
-    item's n-grams, counted over all passages found.
+    Documents are read once. Their n-grams are looked up in a table of fixed size that marks the items'
+    n-grams, and only passages where enough fall close together are shuffled, each distinct passage once
+    however many documents repeat it. A passage is aligned with every item of which it holds as many
+    n-grams as any copy with the score must.
     """
     spark = docs.sparkSession
 
@@ -92,18 +117,19 @@ def leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
                 words = word_hashes(body)
                 if len(words):
                     yield pd.DataFrame({"item_id": pd.array([name], "Int64"), "words": [words.view(np.int32)],
-                                        "seeds": [np.unique(seeds(words)).view(np.int64)]})
+                                        "seeds": [seeds(words).view(np.int64)], "needed": [seeds_needed(len(words), min_score)]})
     tests = stored(items.select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).alias("text")).distinct()
-                   .mapInPandas(item_rows, "item_id long, words array<int>, seeds array<long>"), "test-items")
-
-    # Set bits come back as distinct bytes of the table, so at most the table's own size reaches the driver.
-    marks = tests.select(F.explode("seeds").alias("seed")).select(
-        F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("slot")).groupBy(
-        F.shiftright("slot", 3).cast("int").alias("byte")).agg(
-        F.bit_or(F.expr("shiftleft(1, cast(7 - slot % 8 AS int))")).cast("short").alias("bits")).toPandas()
-    reach = tests.agg(F.max(F.size("words"))).first()[0]
-    table = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    table[marks["byte"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.uint8)
+                   .mapInPandas(item_rows, "item_id long, words array<int>, seeds array<long>, needed int")
+                   .withColumn("item", F.xxhash64("words")), "test-items")
+    wordings = tests.dropDuplicates(["item"])
+
+    # One row per used slot comes back, so at most the table's own size reaches the driver.
+    marks = tests.select(F.explode("seeds").alias("seed"), "needed").groupBy(
+        F.shiftrightunsigned("seed", 64 - FILTER_BITS).cast("int").alias("slot")).agg(
+        F.least(F.min("needed"), F.lit(255)).cast("short").alias("needed")).toPandas()
+    reach = math.ceil((tests.agg(F.max(F.size("words"))).first()[0] or 0) * (3 - 2 * min_score))
+    table = np.zeros(1 << FILTER_BITS, np.uint8)
+    table[marks["slot"].to_numpy(np.int64)] = marks["needed"].to_numpy(np.uint8)
     known = spark.sparkContext.broadcast(table)
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,39 +137,31 @@ def leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
             ids, found, shared = [], [], []
             for name, body in zip(batch["doc_id"], batch["text"], strict=True):
                 words = word_hashes(body)
-                grams = seeds(words)
-                slots = _slots(grams)
-                hits = np.flatnonzero(known.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1)
-                for start, end in _cut_passages(words, hits, reach):
+                for start, end, inside in _cut_passages(words, known.value, reach):
                     ids.append(name)
                     found.append(words[start:end].view(np.int32))
-                    inside = hits[(hits >= start) & (hits < end)]
-                    shared.append(np.unique(grams[inside]).view(np.int64))
+                    shared.append(inside.view(np.int64))
             if ids:
                 yield pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "words": found, "seeds": shared})
     held = stored(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(
         passages, "doc_id long, words array<int>, seeds array<long>").withColumn("passage", F.xxhash64("words")), "passages")
     distinct = held.groupBy("passage").agg(F.first("words").alias("words"), F.first("seeds").alias("seeds"))
-
-    frequency = distinct.select(F.explode("seeds").alias("seed")).groupBy("seed").count()
-    by_rarity = Window.partitionBy("item_id").orderBy("count")
-    rare = (tests.select("item_id", F.explode("seeds").alias("seed")).join(frequency, "seed")
-            .withColumn("place", F.percent_rank().over(by_rarity)).where("place <= 0.5").select("item_id", "seed"))
-    pairs = (distinct.select("passage", F.explode("seeds").alias("seed")).join(rare, "seed")
-             .select("passage", "item_id").distinct())
+    pairs = (distinct.select("passage", F.explode("seeds").alias("seed"))
+             .join(wordings.select("item", "needed", F.explode("seeds").alias("seed")), "seed")
+             .groupBy("passage", "item", "needed").count().where("count >= needed").select("passage", "item"))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.iloc[np.argsort(batch["passage_words"].map(len), kind="stable")]
             for start in range(0, len(batch), 256):
                 part = batch.iloc[start:start + 256]
-                yield pd.DataFrame({"passage": part["passage"], "item_id": part["item_id"].astype("Int64"), "score": align(
+                yield pd.DataFrame({"passage": part["passage"], "item": part["item"], "score": align(
                     list(part["item_words"]), list(part["passage_words"]))})
     scored = (pairs.join(distinct.select("passage", F.col("words").alias("passage_words")), "passage")
-              .join(tests.select("item_id", F.col("words").alias("item_words")), "item_id")
-              .mapInPandas(score, "passage long, item_id long, score double").where(F.col("score") >= min_score))
-    return held.select("doc_id", "passage").join(scored, "passage").groupBy("doc_id", "item_id").agg(
-        F.max("score").alias("score"))
+              .join(wordings.select("item", F.col("words").alias("item_words")), "item")
+              .mapInPandas(score, "passage long, item long, score double").where(F.col("score") >= min_score))
+    return (held.select("doc_id", "passage").join(scored, "passage").join(tests.select("item_id", "item"), "item")
+            .groupBy("doc_id", "item_id").agg(F.max("score").alias("score")))
 
 
 def drop_leaking(docs: DataFrame, items: DataFrame, **options: str | float) -> DataFrame:

@@ -53,3 +53,15 @@ def test_edited_copies_are_found_and_clean_documents_left(spark):
     assert sorted(str(r.doc_id) for r in left.collect()) == sorted(
         str(d[0]) for d in docs if d[0] is None or d[0] not in {w[0] for w in want})
     assert decontaminate.leaks(table.limit(0), tests).count() == decontaminate.leaks(table, tests.limit(0)).count() == 0
+
+
+def test_edited_copies_are_found_beside_verbatim_ones(spark):
+    item = [f"word{i}" for i in range(40)]
+    changed = [w if i % 5 else "changed" for i, w in enumerate(item)]
+    added = [x for i, w in enumerate(item) for x in ([w, "added"] if i % 2 else [w])]
+    around = " ".join(f"other{i}" for i in range(150))
+    docs = spark.createDataFrame([(i, f"{around} {' '.join(w)} {around}") for i, w in enumerate((item, changed, added))],
+                                 "doc_id long, text string")
+    tests = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r.score for r in decontaminate.leaks(docs, tests).collect()}
+    assert got == {i: brute_score(item, w) for i, w in enumerate((item, changed, added))}
