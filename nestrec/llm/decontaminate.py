@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from nestrec.llm.storage import stored
 
-SEED_WORDS = 3
-#: Places of a seed's words in a document: side by side, or with one added word among them.
-SHAPES = ((0, 1, 2), (0, 1, 3), (0, 2, 3))
+#: For seeds of one, two and three words, their places in a document: side by side, or with one added word among three.
+SHAPES = {1: ((0,),), 2: ((0, 1),), 3: ((0, 1, 2), (0, 1, 3), (0, 2, 3))}
 FILTER_BITS = 25                # the seed filter is a table of 2^25 bytes (32 MiB) for any benchmark
 MATCH, MISMATCH, GAP = 2, -1, -1
 WORD = re.compile(r"\w+")
@@ -32,7 +31,7 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter((crc32(w.encode()) for w in WORD.findall((text or "").lower())), np.uint32)
 
 
-def seeds(words: np.ndarray, shape: tuple[int, ...] = SHAPES[0]) -> np.ndarray:
+def seeds(words: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
     """64-bit hash of the words at the places ``shape`` from each word on, as far as they fit."""
     size = max(0, len(words) - shape[-1])
     out = np.zeros(size, np.uint64)
@@ -42,24 +41,30 @@ def seeds(words: np.ndarray, shape: tuple[int, ...] = SHAPES[0]) -> np.ndarray:
     return out
 
 
-def seeds_needed(length: int, min_score: float) -> int:
-    """How many seeds of an item of ``length`` words are left in any copy that scores ``min_score``.
+def seed_plan(length: int, min_score: float) -> tuple[int, int]:
+    """Words in a seed for an item of ``length`` words, and how many of its seeds are left in any copy that scores ``min_score``.
 
     Such a copy loses at most ``2 * length * (1 - min_score)`` points. An added word costs one point, a changed
-    or missing one three, and none of them spoils more seeds than it costs points: a seed
-    survives one added word, and lies over three words.
+    or missing one three, and none of them spoils more seeds than it costs points: a seed of three words
+    survives one added word. Items too short for a seed to be sure to survive are looked up by shorter ones.
     """
-    return max(1, math.ceil((2 * min_score - 1) * length - (SEED_WORDS - 1) - 1e-9))
+    for size in (3, 2):
+        left = (2 * min_score - 1) * length - (size - 1)
+        if left > 1e-9:
+            return size, math.ceil(left - 1e-9)
+    return 1, max(1, math.ceil(min_score * length - 1e-9))
 
 
-def _cut_passages(words: np.ndarray, needed: np.ndarray, reach: int) -> Iterator[tuple[int, int, np.ndarray]]:
+def _cut_passages(words: np.ndarray, needed: np.ndarray, sizes: list[int], reach: int) -> Iterator[tuple[int, int, np.ndarray]]:
     """Word ranges that may hold a copy, with the known seeds inside.
 
     ``needed`` tells for each slot of the filter how many seeds the least demanding item with such a seed asks for,
-    and is 0 if there is none. A seed counts if so many lie within ``reach`` words, the length of the longest copy.
+    and is 0 if there is none; ``sizes`` are the seeds' lengths in use. A seed counts if so many lie within ``reach`` words, the length of the longest copy.
     """
+    if not sizes:
+        return
     at, grams, ends = [], [], []
-    for shape in SHAPES:
+    for shape in (shape for size in sizes for shape in SHAPES[size]):
         found = seeds(words, shape)
         hits = np.flatnonzero(needed[(found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
         at.append(hits)
@@ -116,10 +121,11 @@ def leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
             for name, body in zip(batch["item_id"], batch["text"], strict=True):
                 words = word_hashes(body)
                 if len(words):
+                    size, needed = seed_plan(len(words), min_score)
                     yield pd.DataFrame({"item_id": pd.array([name], "Int64"), "words": [words.view(np.int32)],
-                                        "seeds": [seeds(words).view(np.int64)], "needed": [seeds_needed(len(words), min_score)]})
+                                        "seeds": [seeds(words, SHAPES[size][0]).view(np.int64)], "size": [size], "needed": [needed]})
     tests = stored(items.select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).alias("text")).distinct()
-                   .mapInPandas(item_rows, "item_id long, words array<int>, seeds array<long>, needed int")
+                   .mapInPandas(item_rows, "item_id long, words array<int>, seeds array<long>, size int, needed int")
                    .withColumn("item", F.xxhash64("words")), "test-items")
     wordings = tests.dropDuplicates(["item"])
 
@@ -127,7 +133,8 @@ def leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
     marks = tests.select(F.explode("seeds").alias("seed"), "needed").groupBy(
         F.shiftrightunsigned("seed", 64 - FILTER_BITS).cast("int").alias("slot")).agg(
         F.least(F.min("needed"), F.lit(255)).cast("short").alias("needed")).toPandas()
-    reach = math.ceil((tests.agg(F.max(F.size("words"))).first()[0] or 0) * (3 - 2 * min_score))
+    longest, sizes = tests.agg(F.max(F.size("words")), F.collect_set("size")).first()
+    reach = math.ceil((longest or 0) * (3 - 2 * min_score))
     table = np.zeros(1 << FILTER_BITS, np.uint8)
     table[marks["slot"].to_numpy(np.int64)] = marks["needed"].to_numpy(np.uint8)
     known = spark.sparkContext.broadcast(table)
@@ -137,7 +144,7 @@ def leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
             ids, found, shared = [], [], []
             for name, body in zip(batch["doc_id"], batch["text"], strict=True):
                 words = word_hashes(body)
-                for start, end, inside in _cut_passages(words, known.value, reach):
+                for start, end, inside in _cut_passages(words, known.value, sizes, reach):
                     ids.append(name)
                     found.append(words[start:end].view(np.int32))
                     shared.append(inside.view(np.int64))

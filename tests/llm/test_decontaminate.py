@@ -65,3 +65,31 @@ def test_edited_copies_are_found_beside_verbatim_ones(spark):
     tests = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
     got = {r.doc_id: r.score for r in decontaminate.leaks(docs, tests).collect()}
     assert got == {i: brute_score(item, w) for i, w in enumerate((item, changed, added))}
+
+
+def test_short_items_are_found(spark):
+    items = {1: "zebra", 2: "blue whale", 3: "who wrote hamlet", 5: "one two three four five", 8: "a b c d e f g h"}
+    copies = [(1, "zebra"), (2, "Blue whale!"), (3, "who wrote hamlet"), (5, "one two changed four five"), (8, "a b c changed e f g h"),
+              (5, "one x two x three x four x five"), (8, "a b changed d e changed g h")]
+    around = " ".join(f"other{i}" for i in range(40))
+    docs = [(i, f"{around} {copy} {around}") for i, (_, copy) in enumerate(copies)] + [(50, around), (51, "blue"), (52, "zebra")]
+    want = {(i, item) for i, (item, copy) in enumerate(copies) if brute_score(items[item].split(), copy.lower().strip("!").split()) >= 0.6}
+    assert len(want) == len(copies)
+    got = decontaminate.leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                              spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want | {(52, 1)}
+
+
+def test_no_copy_above_the_score_lacks_the_seeds_it_is_looked_up_by():
+    rng = random.Random(9)
+    for _ in range(4000):
+        item = list(range(rng.randrange(1, 30)))
+        copy = []
+        for word in item:
+            edit = rng.random()
+            copy += [-1] if edit < 0.08 else [] if edit < 0.12 else [word, -2] if edit < 0.6 else [word]
+        if copy and brute_score(item, copy) >= 0.6:
+            size, needed = decontaminate.seed_plan(len(item), 0.6)
+            a, b = (np.array(x, np.int32).view(np.uint32) for x in (item, copy))
+            held = np.concatenate([decontaminate.seeds(b, shape) for shape in decontaminate.SHAPES[size]])
+            assert np.isin(decontaminate.seeds(a, decontaminate.SHAPES[size][0]), held).sum() >= needed
