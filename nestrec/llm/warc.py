@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 
 COLUMNS = ("record_id string, refers_to string, record_type string, target_uri string, warc_date string, "
            "block_digest string, record binary, problem string")
-HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|$)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|$)")
+#: What a page does not show. Its head needs no end tag and holds nothing else but empty elements.
+HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|$)|<(script|style)\b.*?(?:</\1\s*>|$)"
+                    r"|<(template|noscript|title)\b.*?(?:</\2\s*>|(?=</head\b|<body\b)|$)")
 BREAK = re.compile(r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|li|main|"
                    r"nav|ol|option|p|pre|section|table|td|th|tr|ul)\b[^>]*>")
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")

@@ -44,3 +44,10 @@ def test_derived_records(spark):
         assert part in texts["a", "metadata"]
     assert all(ids[s, "metadata"] == ids[s, "conversion"][::-1] for s, _ in ids)
     assert warc.derivatives(table.limit(0)).count() == 0
+
+
+def test_pages_without_the_end_of_their_head_keep_their_text():
+    head = '<html><head><meta charset="utf-8"><title>T</title><style>p{}</style>'
+    for start in (f"{head}<body>", head, f"{head}</head>", "<title>T</title>", "<head><title>T</head>", "<head><title>T<body>"):
+        assert warc.plain_text(f"{start}<p>one</p><header>two</header>") == "one\ntwo"
+    assert warc.plain_text(f"{head}one<p>two<script>x") == "one\ntwo"
