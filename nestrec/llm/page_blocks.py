@@ -18,7 +18,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 TOKEN = re.compile(
-    r"""<!--(?:.*?-->|.*)|<(?P<raw>script|style|template|noscript|textarea|title|svg|iframe)\b(?:.*?</(?P=raw)\s*>|.*)"""
+    r"""<!--(?:.*?-->|.*)|<svg\b(?:[^>"']|"[^"]*+"|'[^']*+'|["'])*+(?<=/)>"""
+    r"""|<(?P<raw>script|style|template|noscript|textarea|title|svg|iframe)\b(?:.*?</(?P=raw)\s*>|.*)"""
     r"""|<(?P<end>/)?(?P<name>[a-z][\w:-]*)(?P<attributes>(?:[^>"']|"[^"]*+"|'[^']*+'|["'])*+)>|<[!?][^>]*+>""", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

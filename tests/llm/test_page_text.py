@@ -16,6 +16,11 @@ def test_blocks_of_awkward_markup():
     assert blocks("<" * 50000 + "p" + "<a '" * 20000)
 
 
+def test_text_after_self_closed_icons_is_kept():
+    page = "<p>a<svg class='x>y' />b</p><svg/><p>c<svg width=1><path d=''/><text>no</text></svg>d</p><svg viewBox=\"0 0\"/><p>e"
+    assert [b[0] for b in blocks(page)] == ["ab", "cd", "e"]
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     z = rng.normal(size=(2, 5, 4 * page_text.HIDDEN)).astype(np.float32)
