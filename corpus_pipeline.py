@@ -16,8 +16,8 @@ from nestrec.tables import load
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that read like trusted text of their language."""
-    return ngram_quality.keep_good(docs, queries.trusted_ids(spark, data_dir))
+    """Documents that read like trusted text of their language and hold no toxic wording."""
+    return ngram_quality.keep_good(docs, queries.trusted_ids(spark, data_dir), toxic=queries.toxic_ids(spark, data_dir))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

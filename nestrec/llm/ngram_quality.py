@@ -1,6 +1,6 @@
 """Text quality by the perplexity of a character n-gram model with modified Kneser-Ney smoothing.
 
-The model counts runs of four UTF-16 units in trusted text. A run packs into one long, so its
+A second model of the same kind, learnt from toxic text, finds toxic wording in otherwise good prose. A model counts runs of four UTF-16 units in the text it learns. A run packs into one long, so its
 history and its shorter suffixes are plain shifts and masks, and counts of every order are keyed,
 shuffled and joined as numbers.
 """
@@ -20,6 +20,7 @@ ORDER = 4
 UNIT_BITS = 16
 BLOCK_CHARS = 16_000_000        # text scored against one slice of the model
 CHUNK_UNITS = 1 << 20           # text turned into n-grams at once
+WINDOW = 24                     # units over which toxic wording is weighed, a few words
 HELD_BACK = 5                   # one trusted text in so many sets the limits and is not learnt
 
 
@@ -61,26 +62,27 @@ def _suffix(gram: str, order: int) -> Column:
     return F.col(gram).bitwiseAND(F.lit((1 << UNIT_BITS * order) - 1))
 
 
-def count_blocks(dealt: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``(block, gram, count)``: the n-grams each block of documents holds, and how often its trusted ones do."""
+def count_blocks(dealt: DataFrame, learnt: DataFrame) -> DataFrame:
+    """``(block, gram, count, toxic)``: the n-grams each block of documents holds, and how often its trusted and its toxic ones do."""
     def counted(key: tuple, rows: pd.DataFrame, ids: pd.DataFrame) -> pd.DataFrame:
         grams, _ = _counted(rows["text"])
-        learnt, times = _counted(rows["text"][rows["doc_id"].isin(ids["doc_id"])])
-        counts = np.zeros(len(grams), np.int64)
-        counts[np.searchsorted(grams, learnt)] = times
+        counts = np.zeros((2, len(grams)), np.int64)
+        for toxic in (0, 1):
+            own, times = _counted(rows["text"][rows["doc_id"].isin(ids["doc_id"][ids["toxic"] == toxic])])
+            counts[toxic, np.searchsorted(grams, own)] = times
         block = rows["block"].iloc[0] if len(rows) else 0
-        return pd.DataFrame({"block": np.full(len(grams), block, np.int32), "gram": grams, "count": counts})
-    return stored(dealt.groupBy("block").cogroup(trusted.groupBy("block")).applyInPandas(
-        counted, "block int, gram long, count long"), "block-ngrams")
+        return pd.DataFrame({"block": np.full(len(grams), block, np.int32), "gram": grams, "count": counts[0], "toxic": counts[1]})
+    return stored(dealt.groupBy("block").cogroup(learnt.groupBy("block")).applyInPandas(
+        counted, "block int, gram long, count long, toxic long"), "block-ngrams")
 
 
-def count_ngrams(blocks: DataFrame) -> dict[int, DataFrame]:
-    """Counts ``(gram, count)`` of each order in trusted text.
+def count_ngrams(blocks: DataFrame, kind: str = "count") -> dict[int, DataFrame]:
+    """Counts ``(gram, count)`` of each order in trusted text, or in toxic text if ``kind`` is ``toxic``.
 
     The highest order counts occurrences. Each lower one counts the distinct units seen before the
     n-gram, as Kneser and Ney ask.
     """
-    tables = {ORDER: stored(blocks.where("count > 0").groupBy("gram").agg(F.sum("count").alias("count")), f"counts-{ORDER}")}
+    tables = {ORDER: stored(blocks.where(F.col(kind) > 0).groupBy("gram").agg(F.sum(kind).alias("count")), f"counts-{ORDER}")}
     for order in range(ORDER - 1, 0, -1):
         tables[order] = stored(tables[order + 1].select(_suffix("gram", order).alias("gram")).groupBy("gram").count(),
                                f"counts-{order}")
@@ -117,8 +119,11 @@ def probabilities(grams: DataFrame, counts: dict[int, DataFrame], order: int = O
                 (own + F.col("spare") * F.col("lower")) / F.col("total")).alias("p")))
 
 
-def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``(doc_id, lang, units, perplexity)`` for each row of ``docs(doc_id, lang, text)``; null if there is no text.
+def perplexities(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None) -> DataFrame:
+    """``(doc_id, lang, units, perplexity, toxicity)`` for each row of ``docs(doc_id, lang, text)``; null if there is no text.
+
+    ``toxicity`` is the highest log likelihood ratio, over all runs of ``WINDOW`` units, of a model of the
+    ``toxic`` documents to that of the trusted ones: a few insults stand out however long the text. It is 0 without toxic ones.
 
     Texts are dealt into blocks of similar size, trusted ids with them. Each block reports its distinct n-grams
     once, with their counts in trusted text; those are summed over all blocks into sharded count tables and
@@ -130,25 +135,41 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     def block(key: Column) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(1 + chars // BLOCK_CHARS)).cast("int").alias("block")
     dealt = docs.select("doc_id", "lang", "text", block(F.coalesce("doc_id", F.length("text")))).repartition("block")
-    blocks = count_blocks(dealt, trusted.where("doc_id IS NOT NULL").select("doc_id", block(F.col("doc_id"))))
-    model = stored(probabilities(blocks.select("gram").distinct(), count_ngrams(blocks)), "ngram-probabilities")
+    learnt = trusted.select("doc_id", F.lit(0).alias("toxic"))
+    if toxic is not None:
+        learnt = learnt.union(toxic.select("doc_id", F.lit(1)))
+    blocks = count_blocks(dealt, learnt.where("doc_id IS NOT NULL").select("doc_id", "toxic", block(F.col("doc_id"))))
+    grams = blocks.select("gram").distinct()
+    model = probabilities(grams, count_ngrams(blocks)).withColumn("ratio", F.lit(0.0).cast("float"))
+    if toxic is not None:
+        other = probabilities(grams, count_ngrams(blocks, "toxic")).select("gram", F.col("p").alias("toxic_p"))
+        model = model.join(other, "gram").select("gram", "p", F.log(F.col("toxic_p") / F.col("p")).cast("float").alias("ratio"))
+    model = stored(model, "ngram-probabilities")
 
     def scored(key: tuple, rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         model = model.sort_values("gram")
         known, costs = model["gram"].to_numpy(), -np.log(model["p"].to_numpy())
 
-        def perplexity(text: str | None) -> float | None:
-            return float(np.exp(costs[np.searchsorted(known, ngrams(text))].mean())) if text else None
-        return pd.DataFrame({"doc_id": rows["doc_id"], "lang": rows["lang"], "units": rows["text"].str.len().fillna(0),
-                             "perplexity": pd.Series([perplexity(t) for t in rows["text"]], rows.index, "float64")})
+        ratios = model["ratio"].to_numpy(np.float64)
+
+        def score(text: str | None) -> tuple[float | None, float | None]:
+            if not text:
+                return None, None
+            at = np.searchsorted(known, ngrams(text))
+            sums = np.concatenate([[0.0], np.cumsum(ratios[at])])
+            width = min(WINDOW, len(at))
+            return float(np.exp(costs[at].mean())), float((sums[width:] - sums[:-width]).max())
+        scores = pd.DataFrame([score(t) for t in rows["text"]], rows.index, ["perplexity", "toxicity"], "float64")
+        return pd.DataFrame({"doc_id": rows["doc_id"], "lang": rows["lang"], "units": rows["text"].str.len().fillna(0)}).join(scores)
     slices = blocks.select("block", "gram").join(model, "gram")
     return dealt.groupBy("block").cogroup(slices.groupBy("block")).applyInPandas(
-        scored, "doc_id long, lang string, units long, perplexity double")
+        scored, "doc_id long, lang string, units long, perplexity double, toxicity double")
 
 
 def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-          quantile: float = 0.95, slack: float = 1.1, deviation: float = 2.0) -> DataFrame:
-    """Decide for each document whether it reads like trusted text of its language.
+          quantile: float = 0.95, slack: float = 1.1, deviation: float = 2.0, toxic: DataFrame | None = None,
+          false_alarms: float = 0.01) -> DataFrame:
+    """Decide for each document whether it reads like trusted text of its language and holds no toxic wording.
 
     ``trusted`` holds the ids of trusted documents in a column ``doc_id``. The model learns from most of them.
     The others, chosen by a hash of the id, show what unseen good text scores, which a small corpus makes
@@ -157,6 +178,11 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     Short texts vary more, so the limit is raised by the standard error of a text's mean surprise,
     ``deviation`` being the standard deviation of one character's.
 
+    ``toxic`` holds the ids of documents known to be toxic, for a second model. A document is rejected if any few
+    words in a row are so much likelier under it that, if the model of trusted text were true, at most a share
+    ``false_alarms`` of such documents would be rejected by chance. By Markov's inequality that is a
+    likelihood ratio of the number of places in the text over ``false_alarms``.
+
     Returns ``doc_id``, ``lang``, ``perplexity``, ``limit`` and ``keep`` for every row. A null or
     empty text has no perplexity and is not kept. A null language counts as one of its own. With no
     trusted text held back there is no limit and every text is kept. An empty table gives an empty result.
@@ -164,7 +190,8 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     known = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     learnt = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_BACK)) > 0
-    scores = stored(perplexities(rows, known.where(learnt)), "perplexities")
+    scores = stored(perplexities(rows, known.where(learnt), None if toxic is None else toxic.select(
+        F.col("doc_id").cast("long").alias("doc_id")).distinct()), "perplexities")
     limit = F.percentile_approx("perplexity", quantile, 1000) * slack
     unseen = scores.join(known.where(~learnt), "doc_id", "left_semi")
     by_lang = unseen.groupBy(F.coalesce("lang", F.lit("")).alias("of_lang")).agg(limit.alias("own_limit"))
@@ -173,10 +200,11 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
             .withColumn("limit", F.coalesce("own_limit", F.lit(overall).cast("double")) * F.exp(
                 deviation / F.sqrt(F.greatest("units", F.lit(1)))))
             .select("doc_id", "lang", "perplexity", "limit", (
-                F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))).alias("keep")))
+                F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
+                & (F.col("toxicity") <= F.log(F.col("units") / false_alarms))).alias("keep")))
 
 
-def keep_good(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", **options: str | float) -> DataFrame:
+def keep_good(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", **options: str | float | DataFrame) -> DataFrame:
     """``docs`` without the documents that ``judge`` rejects; rows with a null id stay."""
     rejected = stored(judge(docs, trusted, doc_id, **options).where("NOT keep").select(
         F.col("doc_id").alias("rejected_id")).distinct(), "rejected")

@@ -20,9 +20,14 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
 
 
+def toxic_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of documents labelled toxic."""
+    return load(spark, data_dir, "labels").where("toxic = 1").select("doc_id")
+
+
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the trusted ones, and whether it is kept."""
-    return ngram_quality.judge(load(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+    return ngram_quality.judge(load(spark, data_dir, "documents"), trusted_ids(spark, data_dir), toxic=toxic_ids(spark, data_dir))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

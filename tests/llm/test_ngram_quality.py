@@ -68,3 +68,19 @@ def test_junk_is_rejected_and_odd_rows_have_results(spark):
     assert left.columns == docs.columns and left.count() == len(rows) - len(bad)
     assert ngram_quality.judge(docs.limit(0), trusted).count() == 0
     assert {r.doc_id for r in ngram_quality.judge(docs, trusted.limit(0)).collect() if not r.keep} == {902, 903}
+
+
+def test_a_few_toxic_words_in_long_prose_are_rejected(spark):
+    """The toxic texts are made up for the test."""
+    rng = random.Random(4)
+    words = ["river", "stone", "the", "walked", "under", "morning", "and", "quiet", "of", "a"]
+    rows = []
+    for i in range(200):
+        text = rng.choices(words, k=300)
+        if i % 4 == 0:
+            for word in ("idiot", "scum"):
+                text.insert(rng.randrange(len(text)), word)
+        rows.append((i, "en", " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    trusted, toxic = (docs.where(f"doc_id < 100 AND doc_id % 4 {sign} 0").select("doc_id") for sign in ("<>", "="))
+    assert {r.doc_id for r in ngram_quality.judge(docs, trusted, toxic=toxic).collect() if not r.keep} == set(range(0, 200, 4))
