@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestrec.llm import decontaminate, licences, mixing, ngram_quality, page_text, secret_scan, simhash, top_products
+from nestrec.llm import (
+    decontaminate,
+    licences,
+    mixing,
+    ngram_quality,
+    page_text,
+    secret_scan,
+    simhash,
+    top_products,
+    whitening,
+)
 from nestrec.tables import load
 
 #: The documents name no domain, so their sources are dealt to four domains by a checksum of the name.
@@ -77,3 +87,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page and its length in characters."""
     pages = load(spark, data_dir, "pages").select("page_id", "url", "html")
     return page_text.extract(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 strongest components of all, scaled to variance one."""
+    return whitening.whiten(load(spark, data_dir, "embeddings"), most=16, scale=64, shift=1_000_000)
