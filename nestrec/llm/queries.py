@@ -11,6 +11,7 @@ from nestrec.llm import (
     mixing,
     ngram_quality,
     page_text,
+    repeated_passages,
     secret_scan,
     simhash,
     top_products,
@@ -92,3 +93,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding on the 16 strongest components of all, scaled to variance one."""
     return whitening.whiten(load(spark, data_dir, "embeddings"), most=16, scale=64, shift=1_000_000)
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 or more words that occurred earlier, as counts and a digest."""
+    left = repeated_passages.drop_repeated(load(spark, data_dir, "documents"), window=20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
