@@ -243,5 +243,22 @@ SELECT user_id, user_num, product_id, {_EXPLICIT_EXPR} AS rating FROM numbered W
 """
 
 
+def custom_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating matrix under a rule handed in: explicit ratings that lose half their value every 30 days."""
+    actions = _actions(spark, data_dir)
+    return RT.ratings(actions, RT.fading(actions, half_life_days=30))
+
+
+CUSTOM_RATINGS_SQL = f"""
+WITH newest AS (
+  SELECT user_id, product_id, max(last_action) AS last_action FROM property_actions
+  WHERE user_id IS NOT NULL AND product_id IS NOT NULL GROUP BY user_id, product_id
+)
+SELECT r.user_id, r.user_num, r.product_id, CAST(r.rating * pow(0.5, (epoch_us((SELECT max(last_action) FROM property_actions))
+       - epoch_us(n.last_action)) / (30 * 86400e6)) AS FLOAT) AS rating
+FROM ({RATINGS_SQL}) r JOIN newest n ON r.user_id = n.user_id AND r.product_id = n.product_id
+"""
+
+
 def ratings_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return RT.split(RT.ratings(_actions(spark, data_dir)), seed=42)

@@ -61,10 +61,12 @@ def _kind(v: Column) -> Column:
 def parse_lines(log: DataFrame) -> DataFrame:
     """Add the decoded event fields and a ``reason`` (null when the line decodes)."""
     doc = F.col("_doc")
-    # The parser stops after the first value of a line, so the line is read as the first of two
-    # elements: the second is missing if text follows the object, and a third shows a second object.
-    held = log.select("*", F.try_parse_json(F.concat(F.lit("["), "value", F.lit(",0]"))).alias("_held"))
-    alone = F.variant_get("_held", "$[1]", "variant").isNotNull() & F.variant_get("_held", "$[2]", "variant").isNull()
+    # The parser stops after the first value it reads, so the line is read as the first of two elements. The second is a
+    # hash of the line: it is in its place only if the line holds one value and nothing else, whatever brackets it has.
+    mark = F.xxhash64("value")
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # JSON allows a field to be repeated; the last counts
+    held = log.select("*", F.try_parse_json(F.concat(F.lit("["), "value", F.lit(","), mark.cast("string"), F.lit("]"))).alias("_held"))
+    alone = (F.try_variant_get("_held", "$[1]", "bigint") == mark) & F.variant_get("_held", "$[2]", "variant").isNull()
     parsed = held.select("*", F.when(alone, F.variant_get("_held", "$[0]", "variant")).alias("_doc")).select(
         "*",
         F.variant_get(doc, "$.sessionId", "variant").alias("_sid"),

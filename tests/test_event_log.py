@@ -96,3 +96,12 @@ def test_a_line_holds_one_object_alone(spark):
     lines = [good, f" {good} ", f"{good} trailing", f"{good}{good}", f"{good},{good}", f"{good}] more", "", "[]"]
     log = spark.createDataFrame([(i, None, v) for i, v in enumerate(lines)], "line_id long, log_day date, value string")
     assert sorted(r["line_id"] for r in EL.decode(log).collect()) == [0, 1]
+
+
+def test_brackets_in_a_line_do_not_end_it(spark):
+    # Lines made up for the test: text after the object that looks like the end of a list, and a field given twice.
+    lines = ['{"sessionId":"a","eventTime":1711500000000},7] trailing text', '{"sessionId":"a","eventTime":1,"note":1,"note":2}',
+             '{"sessionId":"a","sessionId":"b","eventTime":1}']
+    log = spark.createDataFrame([(i, dt.date(2024, 3, 27), v) for i, v in enumerate(lines)], LOG_SCHEMA)
+    assert [r["line_id"] for r in EL.rejects(log).collect()] == [0]
+    assert {r["line_id"]: r["session_id"] for r in EL.decode(log).collect()} == {1: "a", 2: "b"}
