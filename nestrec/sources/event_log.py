@@ -110,6 +110,12 @@ def parse_lines(log: DataFrame) -> DataFrame:
     )
 
 
+def last_lines(decoded: DataFrame) -> DataFrame:
+    """Decoded lines as stored events, one per key: the line whose ``place`` and number ``within`` the read come last."""
+    rest = F.struct("user_id", "product_id", "action", F.col("line_id").alias("arrival_seq"))
+    return decoded.groupBy(*S.EVENT_KEY).agg(F.max_by(rest, F.struct("place", "within")).alias("row")).select(*S.EVENT_KEY, "row.*")
+
+
 def decode(log: DataFrame) -> DataFrame:
     """Typed events of the lines that decode, repeats included, with the stored field names."""
     return keep_rows(parse_lines(log), F.col("reason").isNull(), DECODED_COLUMNS)

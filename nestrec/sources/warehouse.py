@@ -8,17 +8,20 @@ numbered in order, and counts once Spark has marked it complete:
 
 * ``<number>-table`` holds a whole table, one row per key, partitioned by event day or by a hash
   bucket of the key;
-* ``<number>-rows`` holds the rows of one upsert as they came. A deletion is a row too.
+* ``<number>-rows`` holds the rows of one upsert as they came. A deletion is a row too;
+* ``<number>-since-<first>`` holds the winning rows of the upserts from ``first`` on.
 
 Readers take the newest whole table and the upserts after it, and pick one winner per key. So an
 upsert costs as much as its own rows, a write that is cut short loses nothing and is not seen, and
-a DataFrame read earlier keeps its files. ``compact`` folds upserts into a new whole table; folders
-before it are no longer read and may be removed once no reader is left that began on them.
-This assumes one writer per table at a time.
+a DataFrame read earlier keeps its files. Every ``MERGE`` upserts are gathered into one folder, and as many of
+those into a greater one, so the folders to read grow with the logarithm of the upserts.
+``compact`` folds all upserts into a new whole table; folders before it are no longer read and may be
+removed once no reader is left that began on them. This assumes one writer per table at a time.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +32,9 @@ from nestrec import schemas as S
 
 DELETED = "_deleted"
 WRITE = "_write"
-WHOLE, ADDED = "table", "rows"
+WHOLE, ADDED, MERGED = "table", "rows", "since"
+#: So many upserts, or folders of as many upserts, are gathered into one.
+MERGE = 16
 
 
 class MissingTableError(RuntimeError):
@@ -52,6 +57,11 @@ def remove_path(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def _first_write(name: str) -> int:
+    """Number of the first write that a folder holds."""
+    return int(name.rsplit("-", 1)[1] if MERGED in name else name[:12])
+
+
 @dataclass(frozen=True)
 class TableSpec:
     name: str
@@ -108,12 +118,13 @@ class Warehouse:
         return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
 
     def _current(self, table: str) -> list[str]:
-        """Paths of the newest whole table and of the upserts after it; none if there is no table."""
+        """Names of the newest whole table and of the folders of upserts after it; none if there is no table."""
         current: list[str] = []
+        first = None
         for name in reversed(self._folders(table)):
-            path = f"{self.path(table)}/{name}"
-            if path_exists(self.spark, f"{path}/_SUCCESS"):
-                current.insert(0, path)
+            if (first is None or int(name[:12]) < first) and path_exists(self.spark, f"{self.path(table)}/{name}/_SUCCESS"):
+                current.insert(0, name)
+                first = _first_write(name)
                 if name.endswith(WHOLE):
                     return current
         return []
@@ -159,9 +170,11 @@ class Warehouse:
         current = self._current(spec.name)
         if not current:
             raise MissingTableError(f"table '{spec.name}' does not exist under {self.root}")
-        reader = self.spark.read.schema(self._storage_schema(spec))
-        whole = reader.parquet(current[0])
-        return (whole.unionByName(reader.parquet(*current[1:])), True) if current[1:] else (whole, False)
+        whole = self._stored(spec, current[:1])
+        return (whole.unionByName(self._stored(spec, current[1:])), True) if current[1:] else (whole, False)
+
+    def _stored(self, spec: TableSpec, names: list[str]) -> DataFrame:
+        return self.spark.read.schema(self._storage_schema(spec)).parquet(*[f"{self.path(spec.name)}/{name}" for name in names])
 
     def _live(self, spec: TableSpec, rows: DataFrame, several: bool) -> DataFrame:
         rows = self._winners(spec, rows) if several else rows
@@ -216,3 +229,16 @@ class Warehouse:
             incoming = incoming.unionByName(
                 self._to_storage(spec, deleted_keys.select(*spec.key, *rest), write, deleted=True))
         incoming.write.parquet(f"{self.path(table)}/{write:012d}-{ADDED}")
+        self._merge_upserts(spec)
+
+    def _merge_upserts(self, spec: TableSpec) -> None:
+        """Gather the newest ``MERGE`` folders of upserts of one size into one, and so on up.
+
+        A row that wins among all writes wins among those gathered with it, so readers find the same rows.
+        """
+        while len(newest := self._current(spec.name)[-MERGE:]) == MERGE and not newest[0].endswith(WHOLE):
+            sizes = {round(math.log(int(name[:12]) - _first_write(name) + 1, MERGE)) for name in newest}
+            if len(sizes) > 1:
+                return
+            merged = self._winners(spec, self._stored(spec, newest)).sort(spec.partition)
+            merged.write.parquet(f"{self.path(spec.name)}/{self._next_write(spec.name):012d}-{MERGED}-{_first_write(newest[0]):012d}")
