@@ -1,4 +1,4 @@
-"""Small helpers shared by operators: salted joins, bounded broadcasts and ordered positions."""
+"""Small helpers shared by operators: salted joins and ordered positions."""
 
 from __future__ import annotations
 
@@ -38,12 +38,6 @@ def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame
     return df.select(F.inline(F.when(condition, F.array(row))))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def with_position(df: DataFrame, order: list[Column], limit: int | None = None,
                   name: str = "position") -> DataFrame:
     """Rows in ``order`` numbered from 1; with ``limit`` only the first rows are kept.

@@ -72,7 +72,7 @@ def _warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 
 def _stored_events(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
-    wh.create("events", load(spark, data_dir, "property_events"))
+    wh.adopt("events", load(spark, data_dir, "property_events"))
 
 
 def _decoded_lines(log: DataFrame, quarantine: str) -> DataFrame:
@@ -165,7 +165,7 @@ def _new_actions_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "actions-upsert")
-    wh.create("actions", load(spark, data_dir, "property_actions"))
+    wh.adopt("actions", load(spark, data_dir, "property_actions"))
     wh.upsert("actions", _new_actions_from_log(spark, data_dir))
     return wh.read("actions")
 
@@ -174,7 +174,7 @@ def actions_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the stored event table up per pair and upsert it into the stored action table."""
     wh = _warehouse(spark, "actions-rollup")
     _stored_events(spark, data_dir, wh)
-    wh.create("actions", load(spark, data_dir, "property_actions"))
+    wh.adopt("actions", load(spark, data_dir, "property_actions"))
     rollup_events_into_actions(wh)
     return wh.read("actions")
 
@@ -187,7 +187,7 @@ def rollup_events_into_actions(wh: Warehouse) -> None:
 def products_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the catalogue with the delivery: last passing line per listing id; rejects quarantined."""
     wh = _warehouse(spark, "products-reload")
-    wh.create("catalogue", load(spark, data_dir, "listings"))
+    wh.adopt("catalogue", load(spark, data_dir, "listings"))
     reload_catalogue(wh, load(spark, data_dir, "listing_feed"), replace=True)
     return wh.read("catalogue")
 
@@ -195,7 +195,7 @@ def products_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_charset_load(spark: SparkSession, files: str | list[str], charset: str, data_dir: str) -> DataFrame:
     """Replace the catalogue with delivered text files in the character set ``charset``."""
     wh = _warehouse(spark, "charset-load")
-    wh.create("catalogue", load(spark, data_dir, "listings"))
+    wh.adopt("catalogue", load(spark, data_dir, "listings"))
     reload_catalogue(wh, CF.read_feed_files(spark, files, charset), replace=True)
     return wh.read("catalogue")
 
@@ -203,7 +203,7 @@ def catalogue_charset_load(spark: SparkSession, files: str | list[str], charset:
 def listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivery into the stored catalogue by listing id; unmentioned listings stay."""
     wh = _warehouse(spark, "listings-upsert")
-    wh.create("catalogue", load(spark, data_dir, "listings"))
+    wh.adopt("catalogue", load(spark, data_dir, "listings"))
     reload_catalogue(wh, load(spark, data_dir, "listing_feed"), replace=False)
     return wh.read("catalogue")
 
@@ -223,7 +223,8 @@ def reload_catalogue(wh: Warehouse, feed: DataFrame, replace: bool) -> None:
 def tables_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop and recreate the three stored tables empty; report their row counts and columns."""
     wh = _warehouse(spark, "tables-reset")
-    wh.create("events", load(spark, data_dir, "property_events"))
+    for table, source in [("events", "property_events"), ("actions", "property_actions"), ("catalogue", "listings")]:
+        wh.adopt(table, load(spark, data_dir, source))
     wh.reset()
     parts = []
     for name, table in [("events", "events"), ("actions", "actions"), ("catalogue", "catalogue")]:
@@ -234,14 +235,21 @@ def tables_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checked_scan(df: DataFrame, key: list[str]) -> DataFrame:
-    """Rows unchanged; the scan fails on a null key part or a repeated key."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(*key))
-    bad = F.lit(False)
+    """Rows unchanged; the scan fails on a null key part or a repeated key.
+
+    Only a hash of the keys is counted, and keys that share one are compared in full, so no other column is
+    shuffled. The check is read as a single value and runs before the rows.
+    """
+    hashed = F.xxhash64(*key)
+    known = F.lit(True)
     for k in key:
-        bad = bad | F.col(k).isNull()
-    checked = df.withColumn("_n", n)
-    return checked.where(F.assert_true(~(bad | (F.col("_n") > 1)), "null or repeated key in the event table").isNull()
-                         ).drop("_n")
+        known = known & F.col(k).isNotNull()
+    shared = df.select(hashed.alias("hash"), known.alias("known")).groupBy("hash").agg(
+        F.count("*").alias("n"), F.min("known").alias("known")).where((F.col("n") > 1) | ~F.col("known"))
+    doubtful = df.select(hashed.alias("hash"), *key).join(shared.select("hash", "known"), "hash")
+    bad = doubtful.groupBy(*key).agg(F.count("*").alias("n"), F.min("known").alias("known")).where(
+        (F.col("n") > 1) | ~F.col("known")).agg(F.count("*"))
+    return df.where(F.assert_true(bad.scalar() == 0, "null or repeated key in the event table").isNull())
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,6 +101,7 @@ class Warehouse:
             "actions": actions_spec(action_buckets),
             "catalogue": catalogue_spec(catalogue_buckets),
         }
+        self.adopted: dict[str, DataFrame] = {}
 
     # -- layout -------------------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -118,7 +119,7 @@ class Warehouse:
         return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
 
     def _current(self, table: str) -> list[str]:
-        """Names of the newest whole table and of the folders of upserts after it; none if there is no table."""
+        """Names of the newest whole table, unless it is an adopted one, and of the folders of upserts after it."""
         current: list[str] = []
         first = None
         for name in reversed(self._folders(table)):
@@ -127,10 +128,10 @@ class Warehouse:
                 first = _first_write(name)
                 if name.endswith(WHOLE):
                     return current
-        return []
+        return current if table in self.adopted else []
 
     def exists(self, table: str) -> bool:
-        return bool(self._current(table))
+        return table in self.adopted or bool(self._current(table))
 
     def require(self, table: str) -> None:
         if not self.exists(table):
@@ -157,6 +158,13 @@ class Warehouse:
         (self._winners(spec, self._to_storage(spec, rows, write)).hint("rebalance", spec.partition)
          .write.partitionBy(spec.partition).parquet(f"{self.path(table)}/{write:012d}-{WHOLE}"))
 
+    def adopt(self, table: str, rows: DataFrame) -> None:
+        """Use rows stored elsewhere as the table to start from, without copying them. Upserts are laid over them.
+
+        Holds for this object only, and while no whole table is stored; ``compact`` stores one.
+        """
+        self.adopted[table] = rows
+
     def compact(self, table: str) -> None:
         """Fold all upserts into a new whole table, which is then read without a shuffle."""
         self.create(table, self.read(table))
@@ -168,6 +176,9 @@ class Warehouse:
     def _versions(self, spec: TableSpec) -> tuple[DataFrame, bool]:
         """Every stored row that may count, and whether a key can have several."""
         current = self._current(spec.name)
+        if spec.name in self.adopted and not (current and current[0].endswith(WHOLE)):
+            whole = self._to_storage(spec, self.adopted[spec.name], -1)
+            return whole.unionByName(self._stored(spec, current)) if current else whole, True
         if not current:
             raise MissingTableError(f"table '{spec.name}' does not exist under {self.root}")
         whole = self._stored(spec, current[:1])
