@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nestrec import schemas as S
 from nestrec.functions import catalog as C
-from nestrec.operators.common import salted_join, with_position
+from nestrec.operators.common import measured_parts, salted_join, with_position
 
 LIKED_ACTIONS = [S.ACTION_SAVED, S.ACTION_CONTACTED, S.ACTION_SHARED]
 
@@ -82,18 +82,16 @@ def zones_of(seen: DataFrame, listings: DataFrame, level: str) -> DataFrame:
     return seen.join(listings.select("product_id", *keys), "product_id").select("user_id", *keys).distinct()
 
 
-def zone_products(users: DataFrame, actions: DataFrame, listings: DataFrame, level: str = "municipality",
-                  salt_buckets: int = 8) -> DataFrame:
+def zone_products(users: DataFrame, actions: DataFrame, listings: DataFrame, level: str = "municipality") -> DataFrame:
     """All listings in a zone and operation each user acted in, seen listings included."""
     keys = zone_keys(level)
     zones = zones_of(seen_by(actions, users), listings, level)
     return salted_join(zones, listings.select("product_id", *keys), keys, F.col("product_id"),
-                       salt_buckets).select("user_id", "product_id")
+                       measured_parts(listings, keys)).select("user_id", "product_id")
 
 
 def candidates(users: DataFrame, actions: DataFrame, listings: DataFrame, level: str,
-               salt_buckets: int = 8, listing_columns: list[str] | None = None,
-               zone_columns: list[str] | None = None, targets: DataFrame | None = None) -> DataFrame:
+               listing_columns: list[str] | None = None, zone_columns: list[str] | None = None, targets: DataFrame | None = None) -> DataFrame:
     """Unseen listings in the zones (at ``level``) and operations each user acted in.
 
     A discarded listing still opens its zone; a user with no catalogued action rows gets
@@ -108,12 +106,14 @@ def candidates(users: DataFrame, actions: DataFrame, listings: DataFrame, level:
     if zone_columns:
         zones = zones.join(users.select("user_id", *zone_columns), "user_id")
     right = (listings if targets is None else targets).select("product_id", *keys, *(listing_columns or []))
-    joined = salted_join(zones, right, keys, F.col("product_id"), salt_buckets)
+    joined = salted_join(zones, right, keys, F.col("product_id"), measured_parts(listings, keys))
     return joined.join(seen, ["user_id", "product_id"], "left_anti").drop(*keys)
 
 
-def liked_products(events: DataFrame, listings: DataFrame) -> DataFrame:
-    """Catalogued listings each user ever saved, contacted or shared (later discards change nothing)."""
+def liked_products(events: DataFrame, listings: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """Catalogued listings each user (of ``users``, if given) ever saved, contacted or shared (later discards change nothing)."""
+    if users is not None:
+        events = events.join(users.select("user_id").distinct(), "user_id", "left_semi")
     liked = (events.where(F.col("user_id").isNotNull() & F.col("action").isin(LIKED_ACTIONS))
              .select("user_id", "product_id").distinct())
     details = listings.select("product_id", "district", "municipality", "parish", "operation", "typology")

@@ -7,21 +7,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 SALT = "_salt"
+PARTS = "_parts"
 
 
-def salted_join(few: DataFrame, many: DataFrame, keys: list[str], spread_by: Column, buckets: int = 8,
+def measured_parts(rows: DataFrame, keys: list[str], part_rows: int = 100_000) -> DataFrame:
+    """How many parts of about ``part_rows`` the rows of each key make, for ``salted_join``."""
+    return rows.groupBy(*keys).agg(F.ceil(F.count("*") / part_rows).cast("int").alias(PARTS))
+
+
+def salted_join(few: DataFrame, many: DataFrame, keys: list[str], spread_by: Column, parts: int | DataFrame,
                 how: str = "inner") -> DataFrame:
-    """Equi-join on low-cardinality ``keys`` with the ``many`` side split into ``buckets``.
+    """Equi-join on low-cardinality ``keys`` with the ``many`` side split into ``parts``.
 
-    A zone such as (district, operation) holds a large share of the catalogue, so a plain
+    A zone such as (district, operation) may hold a large share of the catalogue, so a plain
     hash join would put each zone in one task. Rows of ``many`` get a salt from
     ``spread_by`` and rows of ``few`` are repeated once per salt value; the join key becomes
-    (keys, salt) and the work of one zone is spread over ``buckets`` tasks.
+    (keys, salt) and the work of one zone is spread over its parts. ``parts`` is one number for all keys or
+    a table of them (see ``measured_parts``), so that small keys are not split and large ones evenly.
     """
-    if buckets <= 1:
-        return few.join(many, keys, how)
-    salted_many = many.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(buckets)).cast("int"))
-    salted_few = few.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    if isinstance(parts, DataFrame):
+        few, many, number = few.join(parts, keys), many.join(parts, keys), F.col(PARTS)
+    else:
+        number = F.lit(parts)
+    salted_many = many.withColumn(SALT, F.pmod(F.xxhash64(spread_by), number).cast("int")).drop(PARTS)
+    salted_few = few.withColumn(SALT, F.explode(F.sequence(F.lit(0), number - 1))).drop(PARTS)
     return salted_few.join(salted_many, keys + [SALT], how).drop(SALT)
 
 

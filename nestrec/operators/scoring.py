@@ -16,8 +16,8 @@ from nestrec.functions import catalog as C
 from nestrec.functions import ratings as R
 from nestrec.functions import vectors as V
 from nestrec.operators import catalog as cat
-from nestrec.operators.blocked import top_k_pairs
-from nestrec.operators.common import keep_rows, salted_join, top_per_group
+from nestrec.operators.blocked import BLOCK_ROWS, top_k_pairs
+from nestrec.operators.common import keep_rows, measured_parts, salted_join, top_per_group
 
 NAN = float("nan")
 
@@ -98,8 +98,7 @@ ZONE_KEY = ["level", "k_district", "k_municipality", "k_parish", "operation"]
 
 def recommend_in_zone(requests: DataFrame, actions: DataFrame, listings: DataFrame,
                       user_factors: DataFrame, item_factors: DataFrame,
-                      threshold: float = S.SERVING_THRESHOLD, k: int | None = None,
-                      salt_buckets: int = 8) -> DataFrame:
+                      threshold: float = S.SERVING_THRESHOLD, k: int | None = None) -> DataFrame:
     """Per request: unseen listings in the user's zones at the asked level scoring at least ``threshold``.
 
     All three levels share one zone join keyed by (level, zone path, operation): each
@@ -119,12 +118,13 @@ def recommend_in_zone(requests: DataFrame, actions: DataFrame, listings: DataFra
         *_level_keys(F.col("level"), F.col("district"), F.col("municipality"), F.col("parish")),
         "operation").distinct()
     scorable = listings.select("product_id", *zone_cols).join(_item_vectors(item_factors), "product_id")
-    level = F.explode(F.array(*[F.lit(x) for x in S.ZONE_LEVELS])).alias("level")
-    keyed = scorable.select("product_id", "item_features", "district", "municipality", "parish", "operation",
-                            level).select(
-        "product_id", "item_features", "level",
-        *_level_keys(F.col("level"), F.col("district"), F.col("municipality"), F.col("parish")), "operation")
-    cands = salted_join(req_zones, keyed, ZONE_KEY, F.col("product_id"), salt_buckets)
+
+    def at_every_level(rows: DataFrame, *columns: str) -> DataFrame:
+        level = F.explode(F.array(*[F.lit(x) for x in S.ZONE_LEVELS])).alias("level")
+        return rows.select(*columns, *zone_cols, level).select(
+            *columns, "level", *_level_keys(F.col("level"), F.col("district"), F.col("municipality"), F.col("parish")), "operation")
+    keyed = at_every_level(scorable, "product_id", "item_features")
+    cands = salted_join(req_zones, keyed, ZONE_KEY, F.col("product_id"), measured_parts(at_every_level(listings), ZONE_KEY))
     # Score and apply the threshold before removing seen listings, so only passing rows
     # reach the anti-join (a shuffle when the seen set is too large to broadcast).
     scored = cands.select("request_id", "user_id", "product_id", prediction().alias("prediction"))
@@ -135,7 +135,7 @@ def recommend_in_zone(requests: DataFrame, actions: DataFrame, listings: DataFra
 
 def liked_and_recommended(requests: DataFrame, events: DataFrame, recommended: DataFrame,
                           listings: DataFrame) -> DataFrame:
-    liked = cat.liked_products(events, listings).select("user_id", "product_id")
+    liked = cat.liked_products(events, listings, requests).select("user_id", "product_id")
     liked_rows = requests.select("request_id", "user_id").join(liked, "user_id").select(
         "request_id", F.lit("liked").alias("kind"), "product_id",
         F.lit(None).cast("float").alias("prediction"), F.lit(None).cast("int").alias("rank"))
@@ -158,7 +158,7 @@ def served_json(recommended: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def recommend_users(user_factors: DataFrame, item_factors: DataFrame, k: int = 10,
-                    block_rows: int = 2048) -> DataFrame:
+                    block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Best ``k`` positive-scoring listings for every user of the model, seen listings included."""
     users = user_factors.select(F.col("user_num").alias("id"), "features")
     items = item_factors.select(F.col("product_id").alias("id"), "features")

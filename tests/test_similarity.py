@@ -73,9 +73,17 @@ def test_top_similar_is_the_head_of_all_pairs(spark):
     assert got == flat
 
 
+def test_top_similar_goes_on_until_it_has_enough(spark):
+    # The first listings have no positive partner: their vectors are zero or point away from all others.
+    rows = [(i, [0.0, 0.0]) for i in range(30)] + [(30, [-1.0, 0.0]), (31, [1.0, 0.1]), (32, [1.0, 0.0])]
+    items = spark.createDataFrame(rows, "product_id bigint, features array<float>")
+    assert [(r[0], r[1], r[2]) for r in SIM.top_similar(items, 3).collect()] == [(1, 31, 32), (2, 32, 31)]
+    assert SIM.top_similar(items.limit(0), 3).count() == 0
+
+
 def test_hash_settings_meet_the_stated_bound():
     import math
-    assert SIM.lsh_settings(100, 512, 0.4, 0.95) == (0, 1)
+    assert SIM.lsh_settings(0, 512, 0.4, 0.95) == SIM.lsh_settings(100, 512, 0.4, 0.95) == (1, 4)
     bits, tables = SIM.lsh_settings(6439, 512, 0.4, 0.95)
     assert bits == 4
     hit = (1 - math.acos(0.4) / math.pi) ** bits
