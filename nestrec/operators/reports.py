@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from nestrec import schemas as S
+from nestrec.operators import actions as A
 from nestrec.operators.blocked import top_k_pairs
 from nestrec.operators.common import top_per_group
 from nestrec.sources import event_log as EL
@@ -136,3 +137,37 @@ def ranking_backtest(user_factors: DataFrame, item_factors: DataFrame, actions:
             .select("ranking", "k", "t.users", "t.likes", "hits",
                     F.try_divide(F.col("hits"), F.col("k") * F.col("t.users")).alias("precision"),
                     F.try_divide(F.col("hits"), F.col("t.likes")).alias("recall")))
+
+
+def saved_listing_changes(delivered: DataFrame, listings: DataFrame, events: DataFrame) -> DataFrame:
+    """(user_id, product_id, changed): what a delivery changes about the listings that users have saved.
+
+    A listing counts as saved if the newest reaction of the user to it is a save. ``changed`` names the columns that
+    differ, two nulls being equal. New listings and those that the delivery does not mention give no rows.
+    """
+    columns = [c for c in S.LISTING_COLUMNS if c != "product_id"]
+    names = F.array_compact(F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), c) for c in columns]))
+    changed = delivered.alias("new").join(listings.alias("old"), "product_id").select("product_id", names.alias("changed")).where(
+        F.size("changed") > 0)
+    saved = A.user_actions(events, reaction="latest").where(F.col("reaction") == S.REACTION_POSITIVE)
+    return saved.select("user_id", "product_id").join(changed, "product_id").select("user_id", "product_id", "changed")
+
+
+def recommendation_outcomes(requests: DataFrame, recommended: DataFrame, events: DataFrame) -> DataFrame:
+    """Per request, how many of its recommended listings the user later viewed, liked or discarded.
+
+    An event counts for the newest earlier request of its user that recommended its listing (the greater id of two of one
+    time). The requests that recommended a listing to a user travel as one short array, so events are not repeated for each of them.
+    """
+    asked = recommended.join(requests.select("request_id", "requested_at"), "request_id")
+    offers = asked.groupBy("user_id", "product_id").agg(F.collect_list(F.struct("requested_at", "request_id")).alias("offers"))
+    kinds = {"viewed": [S.ACTION_VIEWED], "liked": [S.ACTION_SAVED, S.ACTION_CONTACTED, S.ACTION_SHARED], "discarded": [S.ACTION_DISCARTED]}
+    told = events.where(F.col("action").isin([a for actions in kinds.values() for a in actions])).select(
+        "user_id", "product_id", "event_time", "action")
+    newest = F.array_max(F.filter("offers", lambda o: o["requested_at"] < F.col("event_time")))
+    outcomes = told.join(offers, ["user_id", "product_id"]).select(newest["request_id"].alias("request_id"), "product_id", "action").groupBy(
+        "request_id", "product_id").agg(*[F.max(F.col("action").isin(actions).cast("int")).alias(kind) for kind, actions in kinds.items()])
+    by_listing = recommended.join(outcomes, ["request_id", "product_id"], "left")
+    return by_listing.groupBy("request_id", "user_id").agg(
+        F.count("*").alias("recommended"), *[F.coalesce(F.sum(kind), F.lit(0)).cast("long").alias(kind) for kind in kinds],
+        F.min(F.when((F.col("viewed") == 1) | (F.col("liked") == 1), F.col("rank"))).alias("best_rank"))

@@ -16,8 +16,10 @@ from nestrec.functions import catalog as C
 from nestrec.functions import ratings as R
 from nestrec.functions import vectors as V
 from nestrec.operators import catalog as cat
+from nestrec.operators import ratings as RT
 from nestrec.operators.blocked import BLOCK_ROWS, top_k_pairs
 from nestrec.operators.common import keep_rows, measured_parts, salted_join, top_per_group
+from nestrec.operators.fold_in import fold_in
 
 NAN = float("nan")
 
@@ -107,9 +109,25 @@ def recommend_in_zone(requests: DataFrame, actions: DataFrame, listings: DataFra
     vector travels with its zone rows, so the join emits fully scorable rows. Rank 1 is
     the best score, ties by listing id.
     """
-    reqs = (parse_requests(requests).where(F.col("problem").isNull())
-            .join(_user_vectors(user_factors), "user_num")
-            .select("request_id", "user_id", "level", "user_features"))
+    reqs = parse_requests(requests).where(F.col("problem").isNull()).join(_user_vectors(user_factors), "user_num")
+    return _recommend(reqs, actions, listings, item_factors, threshold, k)
+
+
+def recommend_new_users(requests: DataFrame, actions: DataFrame, listings: DataFrame, user_factors: DataFrame,
+                        item_factors: DataFrame, threshold: float = S.SERVING_THRESHOLD, k: int | None = None) -> DataFrame:
+    """``recommend_in_zone`` for requesting users who have no factors, from their own ratings (see ``fold_in``).
+
+    The saved factors stay as they are. Users who rated no listing with factors get no rows.
+    """
+    new = parse_requests(requests).where(F.col("problem").isNull()).join(user_factors.select("user_num"), "user_num", "left_anti")
+    rated = RT.ratings(actions.join(new.select("user_id").distinct(), "user_id", "left_semi"))
+    return _recommend(new.join(fold_in(rated, item_factors), "user_id"), actions, listings, item_factors, threshold, k)
+
+
+def _recommend(reqs: DataFrame, actions: DataFrame, listings: DataFrame, item_factors: DataFrame, threshold: float,
+               k: int | None) -> DataFrame:
+    """Recommendations for servable requests that carry their user's vector."""
+    reqs = reqs.select("request_id", "user_id", "level", "user_features")
     seen = cat.seen_by(actions, reqs)
     zone_cols = ["district", "municipality", "parish", "operation"]
     zones = seen.join(listings.select("product_id", *zone_cols), "product_id").select("user_id", *zone_cols).distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nestrec.operators import reports as R
+from nestrec.plans import ingest, serving
 from nestrec.session import new_work_dir
 from nestrec.sources import catalogue_feed as CF
 from nestrec.tables import load
@@ -133,3 +134,37 @@ FROM (VALUES ('model'), ('popular')) r(ranking) CROSS JOIN range(1, 11) c(k) CRO
 LEFT JOIN hits h ON h.ranking = r.ranking AND h.place <= c.k
 GROUP BY r.ranking, c.k, t.users, t.likes
 """
+
+
+def saved_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the delivery changes about listings that users have saved; its failing lines stay beside the typed ones."""
+    typed_path = f"{new_work_dir(spark, 'saved-changes')}/typed"
+    CF.type_lines(load(spark, data_dir, "listing_feed")).write.parquet(typed_path)
+    delivered = CF.latest_per_listing(spark.read.parquet(typed_path))
+    return R.saved_listing_changes(delivered, load(spark, data_dir, "listings"), load(spark, data_dir, "property_events"))
+
+
+def recommendation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users did with the listings recommended to them, new log lines included."""
+    return R.recommendation_outcomes(load(spark, data_dir, "predict_requests"), serving.recommend_in_zone(spark, data_dir),
+                                     ingest.events_upsert(spark, data_dir))
+
+
+RECOMMENDATION_OUTCOMES_SQL = f"""
+WITH rec AS (SELECT r.*, q.requested_at FROM ({serving.RECOMMEND_IN_ZONE_SQL}) r JOIN predict_requests q ON q.request_id = r.request_id),
+told AS (
+  SELECT e.session_id, e.event_time, e.product_id, e.action,
+         arg_max(rec.request_id, struct_pack(t := rec.requested_at, i := rec.request_id)) AS request_id
+  FROM ({ingest.EVENTS_UPSERT_SQL}) e
+  JOIN rec ON rec.user_id = e.user_id AND rec.product_id = e.product_id AND rec.requested_at < e.event_time
+  GROUP BY ALL
+), seen AS (
+  SELECT request_id, product_id, bool_or(action = 'PROPERTY_VIEWED') AS viewed,
+         bool_or(action IN ('PROPERTY_SAVED', 'PROPERTY_CONTACTED', 'PROPERTY_SHARED')) AS liked,
+         bool_or(action = 'PROPERTY_DISCARTED') AS discarded
+  FROM told WHERE action IS NOT NULL GROUP BY ALL
+)
+SELECT rec.request_id, rec.user_id, count(*) AS recommended, count(*) FILTER (viewed) AS viewed, count(*) FILTER (liked) AS liked,
+       count(*) FILTER (discarded) AS discarded, min(rank) FILTER (viewed OR liked) AS best_rank
+FROM rec LEFT JOIN seen ON seen.request_id = rec.request_id AND seen.product_id = rec.product_id GROUP BY ALL
+"""

@@ -51,6 +51,12 @@ def recommend_in_zone(spark: SparkSession, data_dir: str) -> DataFrame:
                                 load(spark, data_dir, "listings"), uf, itf)
 
 
+def new_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone recommendations for requesting users the saved model does not know, from their own ratings."""
+    return SC.recommend_new_users(load(spark, data_dir, "predict_requests"), load(spark, data_dir, "property_actions"),
+                                  load(spark, data_dir, "listings"), *_factors(spark, data_dir))
+
+
 def request_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that cannot be served (unreadable zone level or user id), with the reason."""
     return SC.request_problems(load(spark, data_dir, "predict_requests"))
