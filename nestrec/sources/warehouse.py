@@ -51,6 +51,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder, in order; none if there is no such folder."""
+    fs, hpath = _file_system(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote itself (callers never pass a path they were given)."""
     fs, hpath = _file_system(spark, path)
@@ -115,8 +121,7 @@ class Warehouse:
 
     def _folders(self, table: str) -> list[str]:
         """Names of the table's folders in the order of their writes, incomplete ones included."""
-        fs, hpath = _file_system(self.spark, self.path(table))
-        return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
+        return folder_names(self.spark, self.path(table))
 
     def _current(self, table: str) -> list[str]:
         """Names of the newest whole table, unless it is an adopted one, and of the folders of upserts after it."""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from nestrec.operators import factorization as FZ
 from nestrec.operators import ratings as RT
 from nestrec.operators import scoring as SC
+from nestrec.plans import learning, refresh
+from nestrec.tables import load
 
 
 def _planted(spark, n_users=60, n_items=50, rank=3, seed=0):
@@ -51,3 +53,40 @@ def test_save_and_load_keep_factors_bit_identical(spark, scratch):
     back = FZ.load(spark, f"{scratch}/m")
     assert sorted(FZ.factors_table(back).collect()) == sorted(FZ.factors_table(model).collect())
     assert back.params == {"rank": 2}
+
+
+def test_a_save_cut_short_leaves_the_model_before_it(spark, scratch):
+    def model(x: float) -> FZ.FactorModel:
+        return FZ.FactorModel(spark.createDataFrame([(1, [x])], "user_num bigint, features array<float>"),
+                              spark.createDataFrame([(5, [x])], "product_id bigint, features array<float>"), {"rank": 1})
+    FZ.save(model(1.0), f"{scratch}/m")
+    model(2.0).user_factors.write.parquet(f"{scratch}/m/000000000002/user_factors")
+    assert {tuple(r["features"]) for r in FZ.factors_table(FZ.load(spark, f"{scratch}/m")).collect()} == {(1.0,)}
+    FZ.save(model(3.0), f"{scratch}/m")
+    assert {tuple(r["features"]) for r in FZ.factors_table(FZ.load(spark, f"{scratch}/m")).collect()} == {(3.0,)}
+
+
+def test_grid_search_names_the_first_setting_with_the_lowest_error(spark, scratch):
+    split = RT.split(_planted(spark), seed=1)
+    board = FZ.grid_search(split, scratch, ranks=[1, 3], iters=[8], regs=[0.05, 5.0]).collect()
+    assert [(r["rank"], r["max_iter"], r["reg_param"]) for r in board] == [(1, 8, 0.05), (1, 8, 5.0), (3, 8, 0.05), (3, 8, 5.0)]
+    best = min(range(4), key=lambda i: (board[i]["rmse"], i))
+    assert [r["is_best"] for r in board] == [i == best for i in range(4)] and board[best]["rank"] == 3
+
+
+def test_refresh_serves_with_the_model_it_trains(spark, sf0001):
+    served = refresh.recommendation_refresh(spark, sf0001)
+    rows = served.collect()
+    assert served.columns == ["request_id", "user_id", "product_id", "prediction", "rank"]
+    assert all(r["prediction"] >= 3 and r["user_id"].startswith("U") for r in rows)
+    first = {r["request_id"] for r in rows if r["rank"] == 1}
+    assert first == {r["request_id"] for r in rows}
+
+
+def test_training_replaces_the_saved_model(spark, sf0001, scratch):
+    rated = RT.ratings(load(spark, sf0001, "property_actions"))
+    for _ in range(2):
+        saved = learning.model_training(spark, sf0001, f"{scratch}/model")
+    assert saved.where("side = 'user'").count() == rated.select("user_num").distinct().count()
+    assert saved.where("side = 'item'").count() == rated.select("product_id").distinct().count()
+    assert {len(r["features"]) for r in saved.collect()} == {50}
