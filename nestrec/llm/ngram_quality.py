@@ -1,13 +1,14 @@
 """Text quality by the perplexity of a character n-gram model with modified Kneser-Ney smoothing.
 
-A second model of the same kind, learnt from toxic text, finds toxic wording in otherwise good prose. A model counts runs of four UTF-16 units in the text it learns. A run packs into one long, so its
-history and its shorter suffixes are plain shifts and masks, and counts of every order are keyed,
-shuffled and joined as numbers.
+A second model of the same kind, learnt from toxic text, finds toxic wording in otherwise good prose. A model counts
+runs of four UTF-16 units in the text it learns. A run packs into one long, so its history and its shorter suffixes are
+plain shifts and masks. Counts of both models stand side by side and are keyed, shuffled and joined as numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -76,47 +77,57 @@ def count_blocks(dealt: DataFrame, learnt: DataFrame) -> DataFrame:
         counted, "block int, gram long, count long, toxic long"), "block-ngrams")
 
 
-def count_ngrams(blocks: DataFrame, kind: str = "count") -> dict[int, DataFrame]:
-    """Counts ``(gram, count)`` of each order in trusted text, or in toxic text if ``kind`` is ``toxic``.
+def count_ngrams(blocks: DataFrame, kinds: list[str]) -> dict[int, DataFrame]:
+    """Every n-gram of each order as ``gram`` with its count in each kind of learnt text, 0 where that lacks it.
 
     The highest order counts occurrences. Each lower one counts the distinct units seen before the
     n-gram, as Kneser and Ney ask.
     """
-    tables = {ORDER: stored(blocks.where(F.col(kind) > 0).groupBy("gram").agg(F.sum(kind).alias("count")), f"counts-{ORDER}")}
+    tables = {ORDER: stored(blocks.groupBy("gram").agg(*[F.sum(kind).alias(kind) for kind in kinds]), f"counts-{ORDER}")}
     for order in range(ORDER - 1, 0, -1):
-        tables[order] = stored(tables[order + 1].select(_suffix("gram", order).alias("gram")).groupBy("gram").count(),
-                               f"counts-{order}")
+        tables[order] = stored(tables[order + 1].groupBy(_suffix("gram", order).alias("gram")).agg(
+            *[F.count_if(F.col(kind) > 0).alias(kind) for kind in kinds]), f"counts-{order}")
     return tables
 
 
-def _discounts(counts: DataFrame) -> list[float]:
-    """What modified Kneser-Ney takes off counts of one, two, and three or more."""
-    n = counts.agg(*(F.count(F.when(F.col("count") == i, 1)) for i in range(1, 5))).first()
-    if not n[0]:
-        return [0.5, 0.5, 0.5]
-    share = n[0] / (n[0] + 2 * n[1])
-    return [min(max(i - (i + 1) * share * n[i] / n[i - 1], 0.1), i - 0.1) if n[i - 1] else 0.5 for i in (1, 2, 3)]
+def _discounts(counts: dict[int, DataFrame], kinds: list[str]) -> dict[tuple[int, str], list[float]]:
+    """What modified Kneser-Ney takes off counts of one, two, and three or more, by order and kind of text."""
+    rare = [F.count_if(F.col(kind) == i) for kind in kinds for i in range(1, 5)]
+    found = reduce(DataFrame.union, [table.agg(F.lit(order), *rare) for order, table in counts.items()]).collect()
 
+    def discounts(n: tuple[int, ...]) -> list[float]:
+        if not n[0]:
+            return [0.5, 0.5, 0.5]
+        share = n[0] / (n[0] + 2 * n[1])
+        return [min(max(i - (i + 1) * share * n[i] / n[i - 1], 0.1), i - 0.1) if n[i - 1] else 0.5 for i in (1, 2, 3)]
+    return {(row[0], kind): discounts(row[1 + 4 * k:5 + 4 * k]) for row in found for k, kind in enumerate(kinds)}
 
-def probabilities(grams: DataFrame, counts: dict[int, DataFrame], order: int = ORDER) -> DataFrame:
-    """Probability ``p`` of the last unit of each distinct n-gram given the units before it.
 
-    Every order joins the n-grams with its counts and with the totals of their histories, and
-    hands what it discounts to the next lower order; below the first, all units are equally likely.
+def probabilities(counts: dict[int, DataFrame], discounts: dict[tuple[int, str], list[float]], kinds: list[str],
+                  order: int = ORDER) -> DataFrame:
+    """Probability of the last unit of each n-gram given the units before it, in a column for each kind of text.
+
+    Every order joins the n-grams with the totals of their histories, and hands what it discounts to the
+    next lower order; below the first, all units are equally likely.
     """
-    if order == 0:
-        return grams.withColumn("p", F.lit(1.0 / (1 << UNIT_BITS)))
-    one, two, more = _discounts(counts[order])
-    off = F.when(F.col("count") == 1, one).when(F.col("count") == 2, two).otherwise(more)
-    history = F.shiftrightunsigned("gram", UNIT_BITS)
-    totals = counts[order].groupBy(history.alias("history")).agg(F.sum("count").alias("total"), F.sum(off).alias("spare"))
-    lower = probabilities(grams.select(_suffix("gram", order - 1).alias("gram")).distinct(), counts, order - 1)
-    own = F.coalesce(F.greatest(F.col("count") - off, F.lit(0.0)), F.lit(0.0))
-    return (grams.select("gram", history.alias("history"), _suffix("gram", order - 1).alias("suffix"))
-            .join(counts[order], "gram", "left").join(totals, "history", "left")
-            .join(lower.select(F.col("gram").alias("suffix"), F.col("p").alias("lower")), "suffix")
-            .select("gram", F.when(F.col("total").isNull(), F.col("lower")).otherwise(
-                (own + F.col("spare") * F.col("lower")) / F.col("total")).alias("p")))
+    def off(kind: str) -> Column:
+        one, two, more = discounts[order, kind]
+        return F.when(F.col(kind) == 0, 0.0).when(F.col(kind) == 1, one).when(F.col(kind) == 2, two).otherwise(more)
+    grams = counts[order].withColumn("history", F.shiftrightunsigned("gram", UNIT_BITS))
+    totals = grams.groupBy("history").agg(*[F.sum(kind).alias(f"{kind}_total") for kind in kinds],
+                                          *[F.sum(off(kind)).alias(f"{kind}_spare") for kind in kinds])
+    rows = grams.join(totals, "history")
+    if order > 1:
+        lower = probabilities(counts, discounts, kinds, order - 1).select(
+            F.col("gram").alias("suffix"), *[F.col(kind).alias(f"{kind}_lower") for kind in kinds])
+        rows = rows.withColumn("suffix", _suffix("gram", order - 1)).join(lower, "suffix")
+    else:
+        rows = rows.select("*", *[F.lit(1.0 / (1 << UNIT_BITS)).alias(f"{kind}_lower") for kind in kinds])
+
+    def likely(kind: str) -> Column:
+        total, spare, lower = (F.col(f"{kind}_{part}") for part in ("total", "spare", "lower"))
+        return F.when(total == 0, lower).otherwise((F.col(kind) - off(kind) + spare * lower) / total)
+    return rows.select("gram", *[likely(kind).alias(kind) for kind in kinds])
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None) -> DataFrame:
@@ -139,12 +150,11 @@ def perplexities(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None =
     if toxic is not None:
         learnt = learnt.union(toxic.select("doc_id", F.lit(1)))
     blocks = count_blocks(dealt, learnt.where("doc_id IS NOT NULL").select("doc_id", "toxic", block(F.col("doc_id"))))
-    grams = blocks.select("gram").distinct()
-    model = probabilities(grams, count_ngrams(blocks)).withColumn("ratio", F.lit(0.0).cast("float"))
-    if toxic is not None:
-        other = probabilities(grams, count_ngrams(blocks, "toxic")).select("gram", F.col("p").alias("toxic_p"))
-        model = model.join(other, "gram").select("gram", "p", F.log(F.col("toxic_p") / F.col("p")).cast("float").alias("ratio"))
-    model = stored(model, "ngram-probabilities")
+    kinds = ["count"] if toxic is None else ["count", "toxic"]
+    counts = count_ngrams(blocks, kinds)
+    ratio = F.log(F.col(kinds[-1]) / F.col("count")).cast("float").alias("ratio")
+    model = stored(probabilities(counts, _discounts(counts, kinds), kinds).select("gram", F.col("count").alias("p"), ratio),
+                   "ngram-probabilities")
 
     def scored(key: tuple, rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         model = model.sort_values("gram")
