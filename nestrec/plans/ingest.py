@@ -11,7 +11,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from nestrec import schemas as S
 from nestrec.operators import actions as A
