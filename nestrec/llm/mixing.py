@@ -22,8 +22,8 @@ def share_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tup
     """Split ``total_tokens`` down the tree whose leaves hold at most ``capacity`` tokens each.
 
     ``weights`` maps a path, such as ``("web",)`` or ``("web", "en")``, to its weight among its
-    siblings; a path without an entry weighs 1, and one that weighs 0 gets nothing. A node that
-    cannot use its share leaves the shortage to its siblings in proportion to their weights. Only
+    siblings; a path without an entry weighs 1, and one that weighs 0 gets nothing, nor does it count
+    as room of the nodes above it. A node that cannot use its share leaves the shortage to its siblings in proportion to their weights. Only
     what a whole subtree cannot hold goes to the siblings of its parent, and so on upwards.
 
     Returns ``leaves`` with a ``budget`` column. The method fills every family of siblings to one
@@ -32,12 +32,16 @@ def share_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tup
     """
     known = F.create_map(*(F.lit(x) for path, w in weights.items() for x in (PATH_SEPARATOR.join(path), float(w)))) \
         if weights else F.create_map().cast("map<string,double>")
-    budgets = leaves.withColumn("budget", F.lit(float(total_tokens)))
+
+    def weight(path: Sequence[str]) -> Column:
+        return F.coalesce(known[F.concat_ws(PATH_SEPARATOR, *path)], F.lit(1.0))
+    open_to_all = F.least(F.lit(1.0), *(weight(levels[:depth]) for depth in range(1, len(levels) + 1))) > 0
+    budgets = leaves.withColumn("usable", F.when(open_to_all, F.col("capacity")).otherwise(0.0)).withColumn(
+        "budget", F.lit(float(total_tokens)))
     for depth in range(1, len(levels) + 1):
         path, parent = list(levels[:depth]), list(levels[:depth - 1])
-        nodes = (budgets.groupBy(path).agg(F.sum("capacity").alias("room"), F.first("budget").alias("to_share"))
-                 .withColumn("weight", F.coalesce(known[F.concat_ws(PATH_SEPARATOR, *path)], F.lit(1.0)))
-                 .withColumn("room", F.when(F.col("weight") > 0, F.col("room")).otherwise(0.0)))
+        nodes = budgets.groupBy(path).agg(F.sum("usable").alias("room"), F.first("budget").alias("to_share")).withColumn(
+            "weight", weight(path))
         family = Window.partitionBy(*parent)
         by_fill = family.orderBy(F.col("room") / F.greatest("weight", F.lit(1e-300)), path[-1])
         smaller = F.coalesce(F.sum("room").over(by_fill.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
@@ -46,7 +50,7 @@ def share_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tup
         nodes = nodes.withColumn("share", F.coalesce(
             F.least("room", F.col("weight") * F.max("level").over(family)), F.lit(0.0)))
         budgets = budgets.drop("budget").join(nodes.select(*path, F.col("share").alias("budget")), path)
-    return budgets
+    return budgets.drop("usable")
 
 
 def mix(docs: DataFrame, levels: Mapping[str, str], weights: Mapping[tuple, float], tokens: Column,

@@ -15,16 +15,18 @@ def split(tree, path, budget, weights):
     """Reference: share a budget among children again and again until no child is over its room."""
     if not isinstance(tree, dict):
         return {path: min(tree, budget)}
-    def room(t):
-        return sum(map(room, t.values())) if isinstance(t, dict) else t
+    def room(t, path):
+        if not isinstance(t, dict):
+            return t
+        return sum(room(x, (*path, k)) for k, x in t.items() if weights.get((*path, k), 1.0) > 0)
     weight = {k: weights.get((*path, k), 1.0) for k in tree}
     open_, share = {k for k in tree if weight[k] > 0}, dict.fromkeys(tree, 0.0)
-    left = min(budget, sum(room(tree[k]) for k in open_))
+    left = min(budget, sum(room(tree[k], (*path, k)) for k in open_))
     while open_:
         total = sum(weight[k] for k in open_)
-        full = {k for k in open_ if room(tree[k]) <= left * weight[k] / total + 1e-9}
+        full = {k for k in open_ if room(tree[k], (*path, k)) <= left * weight[k] / total + 1e-9}
         for k in full or open_:
-            share[k] = room(tree[k]) if full else left * weight[k] / total
+            share[k] = room(tree[k], (*path, k)) if full else left * weight[k] / total
         left -= sum(share[k] for k in full)
         open_ = open_ - full if full else set()
     return {k: v for c in tree for k, v in split(tree[c], (*path, c), share[c], weights).items()}
@@ -44,6 +46,13 @@ def test_budgets_match_a_recursive_split(spark, total):
     assert all(r.budget == pytest.approx(want[r.domain, r.lang, r.source], abs=1e-6) for r in got)
 
 
+def test_leaves_without_weight_leave_their_room_to_others(spark):
+    leaves = spark.createDataFrame([("a", "x", 100.0), ("a", "y", 10.0), ("b", "z", 100.0)], "top string, leaf string, capacity double")
+    got = mixing.share_budgets(leaves, ["top", "leaf"], {("a", "x"): 0.0}, 100)
+    assert got.columns == ["top", "leaf", "capacity", "budget"]
+    assert {r.leaf: round(r.budget, 6) for r in got.collect()} == {"x": 0, "y": 10, "z": 90}
+
+
 def test_leaves_are_read_to_their_budgets(spark):
     rng = random.Random(1)
     rows = [(i, "web" if i % 3 else "books", "en", f"s{i % 2}", "w " * rng.randrange(1, 30), 7) for i in range(600)]
