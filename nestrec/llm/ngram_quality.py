@@ -130,8 +130,15 @@ def probabilities(counts: dict[int, DataFrame], discounts: dict[tuple[int, str],
     return rows.select("gram", *[likely(kind).alias(kind) for kind in kinds])
 
 
+def content(lang: str, text: str) -> Column:
+    """What a document's verdict depends on, as one number."""
+    return F.xxhash64(F.col(lang).cast("string"), F.col(text))
+
+
 def perplexities(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None) -> DataFrame:
-    """``(doc_id, lang, units, perplexity, toxicity)`` for each row of ``docs(doc_id, lang, text)``; null if there is no text.
+    """``(doc_id, content, lang, units, perplexity, toxicity)`` for each row of ``docs(doc_id, lang, text)``; no scores without text.
+
+    ``content`` is a hash of the language and the text, which tells apart rows that share an id.
 
     ``toxicity`` is the highest log likelihood ratio, over all runs of ``WINDOW`` units, of a model of the
     ``toxic`` documents to that of the trusted ones: a few insults stand out however long the text. It is 0 without toxic ones.
@@ -145,7 +152,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None =
 
     def block(key: Column) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(1 + chars // BLOCK_CHARS)).cast("int").alias("block")
-    dealt = docs.select("doc_id", "lang", "text", block(F.coalesce("doc_id", F.length("text")))).repartition("block")
+    dealt = docs.select("doc_id", content("lang", "text").alias("content"), "lang", "text", block(F.coalesce("doc_id", F.length("text")))).repartition("block")
     learnt = trusted.select("doc_id", F.lit(0).alias("toxic"))
     if toxic is not None:
         learnt = learnt.union(toxic.select("doc_id", F.lit(1)))
@@ -170,10 +177,10 @@ def perplexities(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None =
             width = min(WINDOW, len(at))
             return float(np.exp(costs[at].mean())), float((sums[width:] - sums[:-width]).max())
         scores = pd.DataFrame([score(t) for t in rows["text"]], rows.index, ["perplexity", "toxicity"], "float64")
-        return pd.DataFrame({"doc_id": rows["doc_id"], "lang": rows["lang"], "units": rows["text"].str.len().fillna(0)}).join(scores)
+        return pd.DataFrame({"doc_id": rows["doc_id"], "content": rows["content"], "lang": rows["lang"], "units": rows["text"].str.len().fillna(0)}).join(scores)
     slices = blocks.select("block", "gram").join(model, "gram")
     return dealt.groupBy("block").cogroup(slices.groupBy("block")).applyInPandas(
-        scored, "doc_id long, lang string, units long, perplexity double, toxicity double")
+        scored, "doc_id long, content long, lang string, units long, perplexity double, toxicity double")
 
 
 def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -193,7 +200,7 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     ``false_alarms`` of such documents would be rejected by chance. By Markov's inequality that is a
     likelihood ratio of the number of places in the text over ``false_alarms``.
 
-    Returns ``doc_id``, ``lang``, ``perplexity``, ``limit`` and ``keep`` for every row. A null or
+    Returns ``doc_id``, ``content``, ``lang``, ``perplexity``, ``limit`` and ``keep`` for every row. A null or
     empty text has no perplexity and is not kept. A null language counts as one of its own. With no
     trusted text held back there is no limit and every text is kept. An empty table gives an empty result.
     """
@@ -209,13 +216,18 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     return (scores.join(by_lang, F.coalesce(scores["lang"], F.lit("")) == by_lang["of_lang"], "left")
             .withColumn("limit", F.coalesce("own_limit", F.lit(overall).cast("double")) * F.exp(
                 deviation / F.sqrt(F.greatest("units", F.lit(1)))))
-            .select("doc_id", "lang", "perplexity", "limit", (
+            .select("doc_id", "content", "lang", "perplexity", "limit", (
                 F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
                 & (F.col("toxicity") <= F.log(F.col("units") / false_alarms))).alias("keep")))
 
 
-def keep_good(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", **options: str | float | DataFrame) -> DataFrame:
-    """``docs`` without the documents that ``judge`` rejects; rows with a null id stay."""
-    rejected = stored(judge(docs, trusted, doc_id, **options).where("NOT keep").select(
-        F.col("doc_id").alias("rejected_id")).distinct(), "rejected")
-    return docs.join(rejected, docs[doc_id] == rejected["rejected_id"], "left_anti")
+def keep_good(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
+              **options: float | DataFrame) -> DataFrame:
+    """``docs`` without the documents that ``judge`` rejects.
+
+    Rows are dropped by their language and text, so a good one that shares its id with a bad one stays, and bad
+    ones without an id go.
+    """
+    rejected = stored(judge(docs, trusted, doc_id, text, lang, **options).where("NOT keep").select(
+        F.col("content").alias("rejected")).distinct(), "rejected")
+    return docs.join(rejected, content(lang, text) == rejected["rejected"], "left_anti")

@@ -38,7 +38,8 @@ def toxic_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the trusted ones, and whether it is kept."""
-    return ngram_quality.judge(load(spark, data_dir, "documents"), trusted_ids(spark, data_dir), toxic=toxic_ids(spark, data_dir))
+    return ngram_quality.judge(load(spark, data_dir, "documents"), trusted_ids(spark, data_dir),
+                               toxic=toxic_ids(spark, data_dir)).drop("content")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,15 +57,17 @@ def test_junk_is_rejected_and_odd_rows_have_results(spark):
         return " ".join(rng.choices(words, k=60))
     rows = [(i, "en", prose() if i % 4 else "#%$ " * 40 + str(i), "x") for i in range(80)]
     rows += [(900, None, prose(), "x"), (901, "de", prose(), "x"), (902, "en", None, "x"), (903, "en", "", "x"),
-             (None, "en", prose(), "x"), (5, *rows[5][1:])]
+             (None, "en", prose(), "x"), (5, *rows[5][1:]), (4, "en", prose(), "x"), (None, *rows[4][1:])]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, keep string")
     trusted = spark.createDataFrame([(i,) for i in range(40) if i % 4] + [(None,)], "doc_id long")
     got = ngram_quality.judge(docs, trusted).collect()
     assert len(got) == len(rows)
     bad = {902, 903} | set(range(0, 80, 4))
-    assert {r.doc_id for r in got if not r.keep} == bad
+    assert {r.doc_id for r in got if not r.keep} == bad | {None}
     left = ngram_quality.keep_good(docs, trusted)
-    assert left.columns == docs.columns and left.count() == len(rows) - len(bad)
+    assert left.columns == docs.columns
+    assert sorted(map(str, left.collect())) == sorted(map(str, docs.where(
+        "doc_id IS NULL AND text NOT LIKE '#%' OR doc_id = 4 AND text NOT LIKE '#%' OR doc_id % 4 <> 0 AND doc_id < 900 OR doc_id IN (900, 901)").collect()))
     assert ngram_quality.judge(docs.limit(0), trusted).count() == 0
     assert {r.doc_id for r in ngram_quality.judge(docs, trusted.limit(0)).collect() if not r.keep} == {902, 903}
 
