@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nestrec.llm.storage import stored
+
 TURN, END = "<|turn|>", "<|end|>"
 #: What follows the first character of a control string: this template's marks and other models' common ones.
 CONTROL = r"(?=\||/?s>|/?INST\]|</?SYS>)"
 SLOT_TURNS = 256            # turns summed together before sums are run through a conversation
+STRETCH = 16                # a stretch of a conversation that is cut on its own, in budgets
 
 
 def escaped(text: Column) -> Column:
@@ -26,21 +29,24 @@ def unescaped(text: Column) -> Column:
 
 def windows(turns: DataFrame, tokens: str, budget: int = 1024, history: int = 256, conv_id: str = "conv_id",
             turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
-    """Cut every conversation into windows of about ``budget`` tokens.
+    """Cut every conversation into windows of at most ``budget`` tokens.
 
-    ``tokens`` is an SQL expression that counts a turn's tokens. Prefix sums of the counts place each turn in a
-    window; turns are never cut, so one that is longer than a window's share makes it longer. A window
-    after the first repeats the opening system turn, if there is one, and the turns before it that start at most ``history`` tokens back.
+    ``tokens`` is an SQL expression that counts a turn's tokens. Turns are never cut: a window closes before the
+    turn that would not fit any more, so only one that is too long by itself, with the system turn, exceeds the
+    budget. A window after the first repeats the opening system turn, if there is one, and the turns before it
+    that start at most ``history`` tokens back, as far as the budget allows. Room for both is set aside.
     Only assistant turns are targets, each in the one window where it is new; where it is repeated
     it is masked. ``history`` must be at most half the budget.
 
+    Prefix sums of the counts split long conversations into stretches of bounded length, which are cut into windows
+    independently; a stretch starts with a new window.
+
     Returns ``conv_id``, ``window`` from 0 in order, ``text``, ``repeated`` (how many leading turns were in an
     earlier window) and ``targets``, an array of structs (start, end) in code points, end exclusive.
     Turns with the same number follow each other by role and text, null ones first; null roles and
-    texts count as empty; an empty table gives an empty result.
+    texts count as empty; repeated rows are turns of their own; an empty table gives an empty result.
     """
-    stride = budget - history
-    if not 0 <= history <= stride:
+    if not 0 <= history <= budget - history:
         raise ValueError("history must be between 0 and half the budget")
     rows = turns.select(
         F.col(conv_id).alias("conv_id"), F.col(turn).cast("long").alias("turn"), F.coalesce(role, F.lit("")).alias("role"),
@@ -51,29 +57,51 @@ def windows(turns: DataFrame, tokens: str, budget: int = 1024, history: int = 25
     slots = slots.select(F.col("conv_id").alias("of_conv"), F.col("slot").alias("of_slot"), *(
         F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("held", "turns")))
     in_slot = Window.partitionBy("conv_id", "slot").orderBy("turn", "role", "text")
-    placed = (rows.join(slots, rows["conv_id"].eqNullSafe(slots["of_conv"]) & (rows["slot"] == slots["of_slot"]))
-              .withColumn("at", F.col("turns_before") + F.row_number().over(in_slot) - 1)
-              .withColumn("start", F.col("held_before") + F.sum("tokens").over(
-                  in_slot.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens"))
-              .withColumn("span", F.floor(F.col("start") / stride))
-              .select("conv_id", "at", "start", "span", "role", "text"))
-
-    spans = placed.groupBy("conv_id", "span").agg(F.min("start").alias("opens"), F.min("at").alias("first"))
-    by_span = Window.partitionBy("conv_id").orderBy("span")
-    spans = spans.select(F.col("conv_id").alias("of_conv"), F.col("span").alias("of_span"), F.col("first"),
-                         F.row_number().over(by_span).cast("long").alias("number"),
-                         F.lead("opens").over(by_span).alias("next_opens"))
-    numbered = placed.join(spans, placed["conv_id"].eqNullSafe(spans["of_conv"]) & (placed["span"] == spans["of_span"])).withColumn(
-        "window", F.col("number") - 1)
+    start = F.col("held_before") + F.sum("tokens").over(in_slot.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")
+    placed = stored(
+        rows.join(slots, rows["conv_id"].eqNullSafe(slots["of_conv"]) & (rows["slot"] == slots["of_slot"]))
+        .withColumn("at", F.col("turns_before") + F.row_number().over(in_slot) - 1).withColumn("start", start)
+        .select("conv_id", "at", "start", "tokens", F.floor((F.col("start") + F.col("at")) / (STRETCH * budget)).alias("stretch"),
+                "role", "text"), "placed-turns")
     opening = (F.col("at") == 0) & (F.col("role") == "system")
-    again = F.when(~opening & (F.col("next_opens") - F.col("start") <= history), F.array(F.col("window") + 1)).otherwise(
-        F.array().cast("array<bigint>"))
-    uses = numbered.select("conv_id", "at", "role", "text", F.col("window").alias("new_in"), F.explode(
-        F.concat(F.array("window"), again)).alias("window"))
-    system = numbered.where(opening).select(F.col("conv_id").alias("system_conv"), "at", "role", "text", F.col("window").alias("new_in"))
-    later = spans.where("number > 1").select("of_conv", (F.col("number") - 1).alias("window"))
+    system = placed.where(opening).select(F.col("conv_id").alias("system_conv"), F.col("tokens").alias("system_tokens"),
+                                          F.col("role").alias("system_role"), F.col("text").alias("system_text"))
+
+    # A window's new turns: each one joins the open window if it fits, and opens the next if not.
+    sizes = placed.groupBy("conv_id", "stretch").agg(F.array_sort(F.collect_list(F.struct(
+        "at", "start", F.when(opening, 0).otherwise(F.col("tokens")).alias("tokens")))).alias("turns"))
+    sizes = sizes.join(system, sizes["conv_id"].eqNullSafe(system["system_conv"]), "left").withColumn(
+        "system_tokens", F.coalesce("system_tokens", F.lit(0)))
+    room = F.lit(budget - history) - F.col("system_tokens")
+    span = "struct<first:bigint,opens:bigint,tokens:bigint>"
+
+    def packed(acc: Column, t: Column) -> Column:
+        fits = (acc["open"]["tokens"] + t["tokens"] <= room) | (acc["open"]["tokens"] == 0)
+        return F.when(acc["open"].isNotNull() & fits, F.struct(acc["closed"].alias("closed"), F.struct(
+            acc["open"]["first"].alias("first"), acc["open"]["opens"].alias("opens"),
+            (acc["open"]["tokens"] + t["tokens"]).alias("tokens")).alias("open"))).otherwise(F.struct(
+                F.when(acc["open"].isNull(), acc["closed"]).otherwise(F.array_append(acc["closed"], acc["open"])).alias("closed"),
+                F.struct(t["at"].alias("first"), t["start"].alias("opens"), t["tokens"].alias("tokens")).alias("open")))
+    spans = stored(sizes.select("conv_id", "stretch", "system_tokens", F.explode(F.aggregate(
+        "turns", F.struct(F.array().cast(f"array<{span}>").alias("closed"), F.lit(None).cast(span).alias("open")), packed,
+        lambda acc: F.array_append(acc["closed"], acc["open"]))).alias("span")).select(
+        F.col("conv_id").alias("of_conv"), F.col("stretch").alias("of_stretch"), "span.*",
+        F.greatest(F.lit(0), F.least(F.lit(history), budget - F.col("system_tokens") - F.col("span.tokens"))).alias("spare")), "spans")
+    by_first = Window.partitionBy("of_conv").orderBy("first")
+    spans = spans.select("*", (F.row_number().over(by_first) - 1).cast("long").alias("window"), F.lead("opens").over(by_first).alias("next_opens"),
+                         F.lead("spare").over(by_first).alias("next_spare"))
+    by_stretch = spans.groupBy("of_conv", "of_stretch").agg(F.array_sort(F.collect_list(F.struct(
+        "first", "window", "next_opens", "next_spare"))).alias("spans"))
+    numbered = placed.join(by_stretch, placed["conv_id"].eqNullSafe(by_stretch["of_conv"]) & (
+        placed["stretch"] == by_stretch["of_stretch"])).withColumn(
+        "span", F.element_at(F.filter("spans", lambda s: s["first"] <= F.col("at")), -1))
+    again = F.when(~opening & (F.col("span.next_opens") - F.col("start") <= F.col("span.next_spare")), F.array(
+        F.col("span.window") + 1)).otherwise(F.array().cast("array<bigint>"))
+    uses = numbered.select("conv_id", "at", "role", "text", F.col("span.window").alias("new_in"), F.explode(
+        F.concat(F.array("span.window"), again)).alias("window"))
+    later = spans.where("window > 0").select("of_conv", "window")
     uses = uses.union(later.join(system, later["of_conv"].eqNullSafe(system["system_conv"])).select(
-        F.col("of_conv"), "at", "role", "text", "new_in", "window"))
+        "of_conv", F.lit(0).cast("long"), "system_role", "system_text", F.lit(0).cast("long"), "window"))
 
     name = F.regexp_replace(F.regexp_replace("role", r"\\", r"\\\\"), "\n", r"\\n")
     head = F.concat(F.lit(TURN), escaped(name), F.lit("\n"))
