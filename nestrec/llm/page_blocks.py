@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
 
@@ -17,10 +18,16 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements whose start ends an open element of the second group.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
+#: What follows an element's name up to the end of its tag. Quotes only count as such at the start of a value.
+ATTRIBUTES = r"""(?:=\s*(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)|[^>])*+"""
+#: Comments, elements whose content is not page text, and tags. Names end at white space, a slash or the end of the tag,
+#: so ``<title-card>`` is no title. Without an end tag, scripts and styles run to the end of the page, other such elements to its body at most.
 TOKEN = re.compile(
-    r"""<!--(?:.*?-->|.*)|<svg\b(?:[^>"']|"[^"]*+"|'[^']*+'|["'])*+(?<=/)>"""
-    r"""|<(?P<raw>script|style|template|noscript|textarea|title|svg|iframe)\b(?:.*?</(?P=raw)\s*>|.*)"""
-    r"""|<(?P<end>/)?(?P<name>[a-z][\w:-]*)(?P<attributes>(?:[^>"']|"[^"]*+"|'[^']*+'|["'])*+)>|<[!?][^>]*+>""", re.I | re.S)
+    rf"""<!--(?:.*?-->|.*)|<svg(?=[\s/>]){ATTRIBUTES}(?<=/)>"""
+    rf"""|<(?P<code>script|style)(?=[\s/>])(?:.*?</(?P=code)(?=[\s/>])[^>]*+(?:>|\Z)|.*)"""
+    rf"""|<(?P<raw>template|noscript|textarea|title|svg|iframe)(?=[\s/>]){ATTRIBUTES}(?:>|\Z)"""
+    rf"""(?P<inside>.*?)(?:</(?P=raw)(?=[\s/>])[^>]*+(?:>|\Z)|(?=</head[\s>]|<body[\s>])|\Z)"""
+    rf"""|<(?P<end>/)?(?P<name>[a-z][^\s/>]*+)(?P<attributes>{ATTRIBUTES})(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -35,14 +42,22 @@ def _names(tag: str, attributes: str) -> tuple[str, ...]:
     return (tag, *(f".{w.lower()}" for w in words))
 
 
+def pieces(page: str) -> Iterator[tuple[str, re.Match | None]]:
+    """The page's text between its tags, as written, each piece with the match of ``TOKEN`` that follows it; None at the end."""
+    at = 0
+    for token in TOKEN.finditer(page):
+        yield page[at:token.start()], token
+        at = token.end()
+    yield page[at:], None
+
+
 def blocks(page: str | None) -> list[tuple[str, tuple, float]]:
     """Blocks in page order: text, path of open elements, and the share of its characters in links.
 
     Character references are decoded, white space is made single spaces and trimmed, and blocks
     without text are left out. Unclosed and stray tags are tolerated.
     """
-    found, path, text, linked, in_link, at = [], [], [], 0, 0, 0
-    page = page or ""
+    found, path, text, linked, in_link = [], [], [], 0, 0
 
     def settle() -> None:
         nonlocal linked
@@ -51,12 +66,11 @@ def blocks(page: str | None) -> list[tuple[str, tuple, float]]:
             found.append((line, tuple(names for _, names in path), min(1.0, linked / len(line))))
         text.clear()
         linked = 0
-    for token in TOKEN.finditer(page):
-        if token.start() > at:
-            text.append(page[at:token.start()])
-            linked += (token.start() - at) * (in_link > 0)
-        at = token.end()
-        if not token["name"]:
+    for piece, token in pieces(page or ""):
+        if piece:
+            text.append(piece)
+            linked += len(piece) * (in_link > 0)
+        if not token or not token["name"]:
             continue
         name = token["name"].lower()
         if name == "br":
@@ -74,7 +88,6 @@ def blocks(page: str | None) -> list[tuple[str, tuple, float]]:
             while path and path[-1][0] in CLOSES.get(name, {"p"}):
                 path.pop()
             path.append((name, _names(name, token["attributes"])))
-    text.append(page[at:])
     settle()
     return found
 

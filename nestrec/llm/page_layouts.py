@@ -32,11 +32,18 @@ PHRASES = {
 }
 
 
+PLAIN_SHARE = 0.15         # pages whose elements have no telling names
+
+
 class Layout:
-    """One random page; ``main`` collects the blocks of its main text."""
+    """One random page; ``main`` collects the blocks of its main text.
+
+    Where ``plain`` is set, containers are nameless or have names that say nothing, so only the text, its links and
+    its place on the page tell what it is. Such a page has an article of whole sentences, and around it only what a reader could tell apart, too.
+    """
 
     def __init__(self, rng: random.Random) -> None:
-        self.rng, self.main = rng, []
+        self.rng, self.main, self.plain = rng, [], rng.random() < PLAIN_SHARE
 
     def words(self, low: int, high: int) -> str:
         rng = self.rng
@@ -45,6 +52,9 @@ class Layout:
         return text.capitalize() + rng.choice([".", ".", ".", "", "!", "?"])
 
     def element(self, tag: str, name: str, inside: str) -> str:
+        if self.plain:
+            tag = tag if tag in ("ul", "ol") else self.rng.choice(["div", "div", "section"])
+            name = "".join(self.rng.choices("bcdfghjkmnpqrtvwxz", k=self.rng.randrange(1, 6))) if self.rng.random() < 0.5 else ""
         attribute = f' {self.rng.choice(["class", "class", "id"])}="{name}"' if name else ""
         return f"<{tag}{attribute}>{inside}</{tag}>"
 
@@ -54,6 +64,9 @@ class Layout:
         lines = [rng.choice(PHRASES[kind]) if rng.random() < 0.4 else self.words(1, 6 if kind in ("menu", "form", "header") else 40)
                  for _ in range(rng.randrange(1, 7))]
         linked = rng.random() < (0.9 if kind == "menu" else 0.3)
+        if self.plain:
+            linked = kind == "menu"
+            lines = [self.words(1, 4).rstrip(".!?") if linked and rng.random() < 0.6 else rng.choice(PHRASES[kind]) for _ in lines]
         lines = [f'<a href="/{i}">{html.escape(x)}</a>' if linked else html.escape(x) for i, x in enumerate(lines)]
         style = rng.choice(["li", "li", "p", "div", "span"]) if kind == "menu" else rng.choice(["p", "div", "li", "plain", "h3"])
         if tag in ("ul", "ol") or style == "li":
@@ -72,10 +85,10 @@ class Layout:
     def article(self) -> str:
         rng = self.rng
         parts = [self.block("h1", 2, 12)] if rng.random() < 0.8 else []
-        for _ in range(rng.choice([0, 1, 1, 2, 4, 8, 14])):
+        for _ in range(rng.choice([1, 2, 3, 4, 8] if self.plain else [0, 1, 1, 2, 4, 8, 14])):
             kind = rng.random()
             if kind < 0.75:
-                parts.append(self.block("p", 1, 60))
+                parts.append(self.block(rng.choice(["p", "p", "div"]) if self.plain else "p", 8 if self.plain else 1, 60))
             elif kind < 0.85:
                 parts.append(self.block(rng.choice(["h2", "h3", "blockquote", "pre"]), 1, 25))
             elif kind < 0.93:
@@ -83,15 +96,16 @@ class Layout:
             else:
                 parts.append("<table><tr>" + "".join(self.block("td", 1, 5) for _ in range(3)) + "</tr></table>")
         for kind in ("advert", "sidebar", "form", "notice", "comments"):
-            if rng.random() < 0.12:
+            if rng.random() < 0.12 and not self.plain:
                 parts.insert(rng.randrange(len(parts) + 1) if kind != "comments" else len(parts), self.other(kind))
         tag, name = rng.choice(MAIN)
         return self.element(tag, name, "".join(parts) or self.block("p", 3, 9))
 
     def page(self) -> str:
         rng = self.rng
-        before = [k for k in ("notice", "header", "menu", "advert", "form") if rng.random() < 0.5]
-        after = [k for k in ("sidebar", "advert", "comments", "menu", "form", "footer", "notice") if rng.random() < 0.4]
+        before = [k for k in (("header", "menu") if self.plain else ("notice", "header", "menu", "advert", "form")) if rng.random() < 0.5]
+        after = [k for k in (("menu", "footer") if self.plain else ("sidebar", "advert", "comments", "menu", "form", "footer", "notice"))
+                 if rng.random() < 0.4]
         body = "".join(self.other(k) for k in before) + self.article() + "".join(self.other(k) for k in after)
         for _ in range(rng.randrange(3)):
             body = self.element("div", rng.choice(["", "page", "wrapper", "container", "row", "site", "layout"]), body)

@@ -71,7 +71,7 @@ def _logits(w: Weights, x: np.ndarray, turned: np.ndarray, steps: dict | None =
 
 
 @lru_cache(maxsize=2)
-def trained(pages: int = 1200, rounds: int = 5, seed: int = 7) -> Weights:
+def trained(pages: int = 1600, rounds: int = 8, seed: int = 7) -> Weights:
     """Weights fitted to made-up pages by gradient descent (Adam); the same arguments give the same weights."""
     rng = np.random.default_rng(seed)
     examples = []

@@ -21,6 +21,12 @@ def test_text_after_self_closed_icons_is_kept():
     assert [b[0] for b in blocks(page)] == ["ab", "cd", "e"]
 
 
+def test_markup_that_looks_like_other_markup():
+    page = ("<title>no</title><p>a<svg-icon></svg-icon>b</p><title-card>c</title-card><p data-x=it's>d</p><p title='>'>e</p>"
+            "<p data-y = \">\" hidden>it's f</p><p x='open>g</p><p>h</p><di")
+    assert [b[0] for b in blocks(page)] == ["ab", "c", "d", "e", "it's f", "g", "h"]
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     z = rng.normal(size=(2, 5, 4 * page_text.HIDDEN)).astype(np.float32)
@@ -39,6 +45,19 @@ def test_gradients_match_finite_differences():
         assert abs((results[0] - results[1]) / 0.02 - gradient[at]) < 0.01
 
 
+def test_pages_without_telling_names():
+    """The two articles are made up."""
+    first = ["Bridge over the river reopens", "The old bridge was closed for two years while workers replaced its wooden beams.",
+             "People on both banks welcomed the news, and the first buses crossed it this morning."]
+    second = ["How to keep bees in a small garden", "Bees need water, shelter from the wind and flowers from early spring on.",
+              "Start with one hive and visit it once a week, always at the same time of day.", "A quiet corner is best."]
+    links = "".join(f'<li><a href="/{x}">{x}</a></li>' for x in ("Home", "News", "Sport", "Contact"))
+    pages = [f"<body><div><ul>{links}</ul></div><div><h1>{first[0]}</h1><p>{first[1]}</p><p>{first[2]}</p></div><div>© 2024 All rights reserved</div></body>",
+             f'<body><div class="x1"><a href="/">Home</a> <a href="/a">About</a></div><div class="x2"><h1>{second[0]}</h1>'
+             + "".join(f"<div>{x}</div>" for x in second[1:]) + '</div><div class="x3"><a href="/p">Privacy policy</a></div></body>']
+    assert page_text.main_texts(pages, page_text.trained()) == ["\n".join(first), "\n".join(second)]
+
+
 def test_held_out_pages(spark):
     made_up = page_layouts.pages(300, seed=12345)
     rows = [(i, page, "old") for i, (page, _) in enumerate(made_up)] + [(900, None, "old"), (901, "", "old"), (902, "<p> </p>", "old")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import zlib
 from base64 import b32encode
 from hashlib import sha1
 
@@ -49,5 +50,28 @@ def test_derived_records(spark):
 def test_pages_without_the_end_of_their_head_keep_their_text():
     head = '<html><head><meta charset="utf-8"><title>T</title><style>p{}</style>'
     for start in (f"{head}<body>", head, f"{head}</head>", "<title>T</title>", "<head><title>T</head>", "<head><title>T<body>"):
-        assert warc.plain_text(f"{start}<p>one</p><header>two</header>") == "one\ntwo"
-    assert warc.plain_text(f"{head}one<p>two<script>x") == "one\ntwo"
+        assert warc.read_page(f"{start}<p>one</p><header>two</header>")[0] == "one\ntwo"
+    assert warc.read_page(f"{head}one<p>two<script>x")[0] == "one\ntwo"
+
+
+def test_markup_that_looks_like_other_markup():
+    page = ('<title>T</title><title-card>a</title-card><p title="x > y">b</p><p data-x=it\'s>c</p><svg-icon></svg-icon>'
+            '<a data-href=no title=\'>\' href="/l?a&amp;b">d</a><!-- <a href=no> --><p>e')
+    assert warc.read_page(page) == ("a\nb\nc\nd\ne", "T", ["/l?a&b"])
+
+
+def test_only_text_that_can_be_decoded_is_converted():
+    raw = zlib.compressobj(wbits=-15)
+    bare = raw.compress(PAGE.encode()) + raw.flush()
+
+    def made(body, http):
+        return {r[2]: r for r in warc.derive(response("a", body, http))}
+    html_type = "Content-Type: text/html\r\n"
+    image = made(b"\x89PNG <p>x", "Content-Type: image/png\r\n")
+    assert set(image) == {"metadata"} and b"WARC-Concurrent-To" not in image["metadata"][6]
+    unknown = made(b"\x0b\x02", html_type + "Content-Encoding: br\r\n")
+    assert set(unknown) == {"metadata", "problem"} and "br" in unknown["problem"][7] and unknown["problem"][1] == "<urn:uuid:a>"
+    assert set(made(b"\xff\xff\xff", html_type + "Content-Encoding: deflate\r\n")) == {"metadata", "problem"}
+    for body, coding in ((bare, "deflate"), (zlib.compress(PAGE.encode()), "deflate"), (gzip.compress(PAGE.encode()), "gzip"), (PAGE.encode(), "gzip")):
+        assert "onetwo\nthree".encode() in made(body, f"{html_type}Content-Encoding: {coding}\r\n")["conversion"][6]
+    assert made(b"a <b> c", "Content-Type: text/plain\r\n")["conversion"][6].endswith(b"\r\n\r\na <b> c\r\n\r\n")
