@@ -1,7 +1,7 @@
 """Benchmark items that leaked into training documents, edited copies included.
 
-Word n-grams of the test items seed the search; passages that share enough seeds with an item are then
-aligned with it after Smith and Waterman, which tolerates changed, added and missing words.
+Word n-grams of the test items seed the search. Passages are joined to items on the items' rarest seeds alone, and those
+that share enough seeds with an item are then aligned with it after Smith and Waterman, which tolerates changed, added and missing words.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestrec.llm.storage import stored
@@ -21,6 +21,9 @@ from nestrec.llm.storage import stored
 #: For seeds of one, two and three words, their places in a document: side by side, or with one added word among three.
 SHAPES = {1: ((0,),), 2: ((0, 1),), 3: ((0, 1, 2), (0, 1, 3), (0, 2, 3))}
 FILTER_BITS = 25                # the seed filter is a table of 2^25 bytes (32 MiB) for any benchmark
+TABLE_PARTS = 64                # pieces in which the tasks build that table
+PASSAGE_REACH = 4               # length of a passage at most, in lengths of the longest copy
+ALIGNED_CELLS = 1 << 20         # words of passages, with padding, that are aligned at once
 MATCH, MISMATCH, GAP = 2, -1, -1
 WORD = re.compile(r"\w+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -60,6 +63,7 @@ def _cut_passages(words: np.ndarray, needed: np.ndarray, sizes: list[int], reach
 
     ``needed`` tells for each slot of the filter how many seeds the least demanding item with such a seed asks for,
     and is 0 if there is none; ``sizes`` are the seeds' lengths in use. A seed counts if so many lie within ``reach`` words, the length of the longest copy.
+    Long ranges are cut into pieces that overlap by the length of the longest copy, so one piece holds it whole.
     """
     if not sizes:
         return
@@ -76,8 +80,13 @@ def _cut_passages(words: np.ndarray, needed: np.ndarray, sizes: list[int], reach
     kept = at[near >= needed[(grams >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]]
     for group in np.split(kept, np.flatnonzero(np.diff(kept) > reach) + 1):
         if len(group):
-            start, end = max(0, group[0] - reach), min(len(words), group[-1] + reach)
-            yield start, end, np.unique(grams[(at >= start) & (ends <= end)])
+            first, last = max(0, group[0] - reach), min(len(words), group[-1] + reach)
+            for start in range(first, max(first + 1, last - reach), (PASSAGE_REACH - 1) * reach):
+                end = min(last, start + PASSAGE_REACH * reach)
+                inside = slice(*np.searchsorted(at, (start, end)))
+                held = np.unique(grams[inside][ends[inside] <= end])
+                if len(held):
+                    yield start, end, held
 
 
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
@@ -111,8 +120,9 @@ def leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
 
     Documents are read once. Their n-grams are looked up in a table of fixed size that marks the items'
     n-grams, and only passages where enough fall close together are shuffled, each distinct passage once
-    however many documents repeat it. A passage is aligned with every item of which it holds as many
-    n-grams as any copy with the score must.
+    however many documents repeat it. A copy with the score holds a known number of the item's n-grams at least, so it
+    holds one of the rarest, if all but one less than that number are taken: these alone are joined, and common phrases
+    pair nothing. A passage is then aligned with every item of which it holds as many n-grams as such a copy must.
     """
     spark = docs.sparkSession
 
@@ -129,14 +139,21 @@ def leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
                    .withColumn("item", F.xxhash64("words")), "test-items")
     wordings = tests.dropDuplicates(["item"])
 
-    # One row per used slot comes back, so at most the table's own size reaches the driver.
-    marks = tests.select(F.explode("seeds").alias("seed"), "needed").groupBy(
+    part_size = (1 << FILTER_BITS) // TABLE_PARTS
+
+    def table_part(key: tuple, marks: pd.DataFrame) -> pd.DataFrame:
+        part = np.zeros(part_size, np.uint8)
+        part[marks["slot"].to_numpy(np.int64) % part_size] = marks["needed"].to_numpy(np.uint8)
+        return pd.DataFrame({"part": [key[0]], "bytes": [part.tobytes()]})
+    slots = tests.select(F.explode("seeds").alias("seed"), "needed").groupBy(
         F.shiftrightunsigned("seed", 64 - FILTER_BITS).cast("int").alias("slot")).agg(
-        F.least(F.min("needed"), F.lit(255)).cast("short").alias("needed")).toPandas()
+        F.least(F.min("needed"), F.lit(255)).cast("short").alias("needed"))
+    parts = slots.groupBy(F.floor(F.col("slot") / part_size).cast("int").alias("part")).applyInPandas(table_part, "part int, bytes binary").collect()
     longest, sizes = tests.agg(F.max(F.size("words")), F.collect_set("size")).first()
     reach = math.ceil((longest or 0) * (3 - 2 * min_score))
     table = np.zeros(1 << FILTER_BITS, np.uint8)
-    table[marks["slot"].to_numpy(np.int64)] = marks["needed"].to_numpy(np.uint8)
+    for part in parts:
+        table[part["part"] * part_size:(part["part"] + 1) * part_size] = np.frombuffer(part["bytes"], np.uint8)
     known = spark.sparkContext.broadcast(table)
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,25 +170,37 @@ def leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
     held = stored(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(
         passages, "doc_id long, words array<int>, seeds array<long>").withColumn("passage", F.xxhash64("words")), "passages")
     distinct = held.groupBy("passage").agg(F.first("words").alias("words"), F.first("seeds").alias("seeds"))
-    pairs = (distinct.select("passage", F.explode("seeds").alias("seed"))
-             .join(wordings.select("item", "needed", F.explode("seeds").alias("seed")), "seed")
-             .groupBy("passage", "item", "needed").count().where("count >= needed").select("passage", "item"))
+    seen = stored(distinct.select("passage", F.explode("seeds").alias("seed")), "passage-seeds")
+    by_rarity = Window.partitionBy("item").orderBy(F.coalesce("passages", F.lit(0)), "seed")
+    rare = (wordings.select("item", (F.size("seeds") - F.col("needed") + 1).alias("enough"), F.explode("seeds").alias("seed"))
+            .join(seen.groupBy("seed").agg(F.count("*").alias("passages")), "seed", "left")
+            .withColumn("place", F.row_number().over(by_rarity)).where("place <= enough AND passages > 0"))
+    pairs = seen.join(stored(rare.select("item", "seed").distinct(), "rare-seeds"), "seed").select("passage", "item").distinct()
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            enough = [np.isin(own, held).sum() >= needed for own, held, needed in zip(
+                batch["item_seeds"], batch["passage_seeds"], batch["needed"], strict=True)]
+            batch = batch[np.array(enough, bool)]
             batch = batch.iloc[np.argsort(batch["passage_words"].map(len), kind="stable")]
-            for start in range(0, len(batch), 256):
-                part = batch.iloc[start:start + 256]
+            step = max(1, ALIGNED_CELLS // max(1, batch["passage_words"].map(len).max() if len(batch) else 1))
+            for start in range(0, len(batch), step):
+                part = batch.iloc[start:start + step]
                 yield pd.DataFrame({"passage": part["passage"], "item": part["item"], "score": align(
                     list(part["item_words"]), list(part["passage_words"]))})
-    scored = (pairs.join(distinct.select("passage", F.col("words").alias("passage_words")), "passage")
-              .join(wordings.select("item", F.col("words").alias("item_words")), "item")
+    scored = (pairs.join(distinct.select("passage", F.col("words").alias("passage_words"), F.col("seeds").alias("passage_seeds")), "passage")
+              .join(wordings.select("item", "needed", F.col("words").alias("item_words"), F.col("seeds").alias("item_seeds")), "item")
               .mapInPandas(score, "passage long, item long, score double").where(F.col("score") >= min_score))
     return (held.select("doc_id", "passage").join(scored, "passage").join(tests.select("item_id", "item"), "item")
             .groupBy("doc_id", "item_id").agg(F.max("score").alias("score")))
 
 
-def drop_leaking(docs: DataFrame, items: DataFrame, **options: str | float) -> DataFrame:
-    """``docs`` without the documents that hold a test item; documents with a null id stay."""
-    found = stored(leaks(docs, items, **options).select(F.col("doc_id").alias("leaking_id")).distinct(), "leaking")
-    return docs.join(found, docs[options.get("doc_id", "doc_id")] == found["leaking_id"], "left_anti")
+def drop_leaking(docs: DataFrame, items: DataFrame, text: str = "text", **options: str | float) -> DataFrame:
+    """``docs`` without the documents that hold a test item.
+
+    Rows are dropped by their text, so a clean one that shares its id with a leaking one stays, and leaking ones without an id go.
+    """
+    content = F.xxhash64(text)
+    found = stored(leaks(docs.select(content.alias("content"), F.col(text).alias("text")), items, "content", **options).select(
+        F.col("doc_id").alias("leaking")).distinct(), "leaking")
+    return docs.join(found, content == found["leaking"], "left_anti")

@@ -43,7 +43,7 @@ def test_edited_copies_are_found_and_clean_documents_left(spark):
             words[at:at] = copy
             want.add((i, item))
         docs.append((i, " ".join(words).capitalize() + ".", -1.0))
-    docs += [(500, None, 0.0), (501, "", 0.0), (3, docs[3][1], 0.0), (None, " ".join(items[0][1]), 0.0)]
+    docs += [(500, None, 0.0), (501, "", 0.0), (3, docs[3][1], 0.0), (0, "clean text", 0.0), (None, " ".join(items[0][1]), 0.0)]
     want.add((None, 0))
     table = spark.createDataFrame(docs, "doc_id long, text string, score double")
     tests = spark.createDataFrame([(i, " ".join(w)) for i, w in items] + [(99, None), (98, "")], "item_id long, text string")
@@ -51,7 +51,7 @@ def test_edited_copies_are_found_and_clean_documents_left(spark):
     left = decontaminate.drop_leaking(table, tests)
     assert left.columns == table.columns
     assert sorted(str(r.doc_id) for r in left.collect()) == sorted(
-        str(d[0]) for d in docs if d[0] is None or d[0] not in {w[0] for w in want})
+        str(d[0]) for d in docs if d[0] not in {w[0] for w in want} or d[1] == "clean text")
     assert decontaminate.leaks(table.limit(0), tests).count() == decontaminate.leaks(table, tests.limit(0)).count() == 0
 
 
@@ -67,6 +67,32 @@ def test_edited_copies_are_found_beside_verbatim_ones(spark):
     assert got == {i: brute_score(item, w) for i, w in enumerate((item, changed, added))}
 
 
+def test_a_phrase_common_to_all_items_and_a_very_long_document(spark):
+    rng = random.Random(8)
+    phrase = "which of the following is true".split()
+    items = {i: phrase + [f"i{i}w{j}" for j in range(30)] for i in range(20)}
+    long = [f"x{rng.randrange(10**6)}" for _ in range(1_000_000)]
+    for at in range(0, len(long), 90):
+        long[at:at + 6] = phrase
+    want = {}
+    for item, at in ((3, 200), (7, 500_001), (9, 999_900)):
+        copy = [w if j % 6 else "changed" for j, w in enumerate(items[item])]
+        long[at:at + len(copy)] = copy
+        want[900, item] = brute_score(items[item], copy)
+    docs = [(i, " ".join([f"d{i}w{j}" for j in range(50)] + phrase)) for i in range(100)] + [(900, " ".join(long))]
+    got = decontaminate.leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(
+        [(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in got} == want
+
+
+def test_long_ranges_are_cut_into_pieces_that_hold_every_copy_whole():
+    words = np.arange(5000, dtype=np.uint32)
+    needed = np.ones(1 << decontaminate.FILTER_BITS, np.uint8)
+    found = list(decontaminate._cut_passages(words, needed, [3], 50))
+    assert max(end - start for start, end, _ in found) <= 200
+    assert all(any(start <= at and at + 50 <= end for start, end, _ in found) for at in range(4951))
+
+
 def test_short_items_are_found(spark):
     items = {1: "zebra", 2: "blue whale", 3: "who wrote hamlet", 5: "one two three four five", 8: "a b c d e f g h"}
     copies = [(1, "zebra"), (2, "Blue whale!"), (3, "who wrote hamlet"), (5, "one two changed four five"), (8, "a b c changed e f g h"),
