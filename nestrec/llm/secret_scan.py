@@ -32,6 +32,9 @@ ENCODINGS = (
     ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "^[0-9A-Za-z+/]+$"),
     ("base64url", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", "^[0-9A-Za-z_-]+$"),
 )
+#: Places where a string goes over from capitals, small letters, digits or signs to another of these classes.
+CLASS_CHANGE = "(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])|(?<=[^a-zA-Z0-9])(?=[a-zA-Z0-9])"
+MATCHES_AT_ONCE = 512   # matches whose places are summed up in one go
 BINS_PER_UNIT = 20      # resolution of -ln(p) in which p-values are ranked
 
 
@@ -39,16 +42,28 @@ def _matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as structs (start, end, found) in code points, end exclusive."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
-    steps = F.arrays_zip(gaps.alias("gap"), found.alias("found"))
-    return F.aggregate(
-        F.filter(steps, lambda s: s["found"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans")),
-        lambda acc, s: F.struct(
-            (acc["at"] + s["gap"] + F.length(s["found"])).alias("at"),
-            F.concat(acc["spans"], F.array(F.struct(
-                (acc["at"] + s["gap"]).alias("start"),
-                (acc["at"] + s["gap"] + F.length(s["found"])).alias("end"), s["found"].alias("found")))).alias("spans")),
-        lambda acc: acc["spans"])
+    steps = F.filter(F.arrays_zip(gaps.alias("gap"), found.alias("found")), lambda s: s["found"].isNotNull())
+
+    def placed(part: Column, at: Column) -> Column:
+        return F.aggregate(
+            part, F.struct(at.alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans")),
+            lambda acc, s: F.struct(
+                (acc["at"] + s["gap"] + F.length(s["found"])).alias("at"),
+                F.array_append(acc["spans"], F.struct(
+                    (acc["at"] + s["gap"]).alias("start"),
+                    (acc["at"] + s["gap"] + F.length(s["found"])).alias("end"), s["found"].alias("found"))).alias("spans")),
+            lambda acc: acc["spans"])
+
+    def in_parts(steps: Column) -> Column:
+        """Arrays are copied when they grow, so long ones are put together from parts."""
+        parts = F.transform(F.sequence(F.lit(1), F.size(steps), F.lit(MATCHES_AT_ONCE)), lambda i: F.slice(steps, i, MATCHES_AT_ONCE))
+
+        def joined(parts: Column) -> Column:
+            lengths = F.transform(parts, lambda p: F.aggregate(p, F.lit(0), lambda acc, s: acc + s["gap"] + F.length(s["found"])))
+            starts = F.aggregate(lengths, F.array(F.lit(0)), lambda acc, n: F.array_append(acc, F.element_at(acc, -1) + n))
+            return F.flatten(F.zip_with(parts, F.slice(starts, 1, F.size(parts)), placed))
+        return _let(parts, joined)
+    return _let(steps, lambda s: F.when(F.size(s) > MATCHES_AT_ONCE, in_parts(s)).otherwise(placed(s, F.lit(0))))
 
 
 def _spans(text: Column, pattern: str, trigger: Column | None = None) -> Column:
@@ -75,8 +90,20 @@ def _surprise(z: Column) -> Column:
     return _let(above, lambda p: -F.log(F.greatest(F.when(z >= 0, p).otherwise(1 - p), F.lit(1e-300))))
 
 
+def _class_moments() -> dict[int, tuple[float, float]]:
+    """By size of alphabet, the chance that two and that three random symbols are of one class."""
+    def chances(symbols: str) -> tuple[float, float]:
+        shares = [sum(map(test, symbols)) / len(symbols) for test in (str.isupper, str.islower, str.isdigit, lambda c: not c.isalnum())]
+        return sum(p ** 2 for p in shares), sum(p ** 3 for p in shares)
+    return {len(symbols): chances(symbols) for _, symbols, _ in ENCODINGS}
+
+
 def _deviations(token: Column, alphabet: Column) -> Column:
-    """Normal deviations of a string from random symbols: unequal use, runs, neighbours' correlation."""
+    """Normal deviations of a string from random symbols: unequal use, runs, neighbours' correlation.
+
+    Runs are those of capitals, small letters, digits and signs. Words and numbers put together have
+    long ones, so they stand out even where they are too short for the other tests.
+    """
     n, k = F.length(token).cast("double"), F.length(alphabet).cast("double")
     codes = F.transform(F.split(token, ""), lambda c: F.instr(alphabet, c) - (k + 1) / 2)
 
@@ -88,12 +115,11 @@ def _deviations(token: Column, alphabet: Column) -> Column:
         return (F.pow(F.greatest(chi, F.lit(0.0)) / (k - 1), 1 / 3) - (1 - spread)) / F.sqrt(spread)
 
     def runs(codes: Column) -> Column:
-        """Runs of symbols above and below the alphabet's middle (Wald and Wolfowitz)."""
-        turns = F.aggregate(F.zip_with(codes, F.slice(codes, 2, F.size(codes)), lambda a, b: F.coalesce(
-            (F.signum(a) != F.signum(b)).cast("double"), F.lit(0.0))), F.lit(0.0), lambda acc, x: acc + x)
-        high = F.size(F.filter(codes, lambda c: c > 0)).cast("double")
-        return _let(2 * high * (n - high) / n + 1, lambda mean: F.abs(turns + 1 - mean) / F.sqrt(
-            F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1e-9))))
+        """How far changes of class fall short of their mean for independent symbols, in standard deviations."""
+        same, thrice = (F.create_map(*(F.lit(x) for size, m in _class_moments().items() for x in (size, m[i])))[F.length(alphabet)]
+                        for i in (0, 1))
+        spread = (n - 1) * same * (1 - same) + 2 * (n - 2) * (thrice - same * same)
+        return ((n - 1) * (1 - same) - F.regexp_count(token, F.lit(CLASS_CHANGE))) / F.sqrt(spread)
 
     def serial(codes: Column) -> Column:
         products = F.zip_with(codes, F.slice(codes, 2, F.size(codes)), lambda a, b: F.coalesce(a * b, F.lit(0.0)))
@@ -104,7 +130,7 @@ def _deviations(token: Column, alphabet: Column) -> Column:
 
 def _tested(token: Column, alphabet: Column) -> Column:
     """Minus the log of the tests' p-values combined after Fisher: large if the string is not random."""
-    total = F.aggregate(_deviations(token, alphabet), F.lit(-2 * math.log(2)), lambda acc, z: acc + _surprise(z))
+    total = F.aggregate(_deviations(token, alphabet), F.lit(-math.log(2)), lambda acc, z: acc + _surprise(z))
     return _let(F.greatest(total, F.lit(0.0)), lambda half: half - F.log(1 + half + half * half / 2))
 
 
@@ -127,19 +153,32 @@ def _candidates(text: Column) -> Column:
 def randomness_limits(texts: DataFrame, text: str, false_share: float) -> dict[int, float]:
     """For each length class, the surprise from which on a string is held to be written, not drawn.
 
-    Benjamini and Hochberg's step-up over all strings of a class: among those dismissed as not
-    random, at most ``false_share`` are random ones on average. Short strings give weak tests, so
-    classes of length are controlled apart. Surprises are ranked in fixed small steps, so only
-    counts are shuffled; there are at most two classes per doubling of a string's length.
+    Two kinds of error are controlled, each for classes of length apart, as short strings give weak tests.
+
+    - Missed secrets, by Benjamini and Hochberg's step-up: among the strings dismissed as written, at most
+      ``false_share`` are random ones on average.
+    - False alarms: random strings have evenly spread p-values, so their number follows from the strings with p-values
+      above one half (after Storey). The limit is lowered until the strings below it are at most ``false_share`` more than
+      the random ones expected there, give or take two standard deviations.
+
+    Surprises are ranked in fixed small steps, so only counts are shuffled; there are at most two classes per
+    doubling of a string's length.
     """
     tested = texts.select(F.explode(_candidates(F.col(text))).alias("c")).select(
         "c.size", F.floor(F.least(F.col("c.surprise"), F.lit(700.0)) * BINS_PER_UNIT).alias("bin"))
-    ranked = tested.groupBy("size", "bin").count().withColumn(
-        "rank", F.sum("count").over(Window.partitionBy("size").orderBy(F.desc("bin")))).withColumn(
-        "all", F.sum("count").over(Window.partitionBy("size")))
+    of_size = Window.partitionBy("size")
+    half = math.ceil(math.log(2) * BINS_PER_UNIT)
+    ranked = (tested.groupBy("size", "bin").count()
+              .withColumn("rank", F.sum("count").over(of_size.orderBy(F.desc("bin"))))
+              .withColumn("all", F.sum("count").over(of_size))
+              .withColumn("drawn", F.sum(F.when(F.col("bin") < half, F.col("count")).otherwise(0)).over(of_size)
+                          / (1 - math.exp(-half / BINS_PER_UNIT))))
     enough = -F.log(F.lit(false_share) * F.col("rank") / F.col("all"))
-    limits = ranked.where(F.col("bin") / BINS_PER_UNIT >= enough).groupBy("size").agg(
-        (F.min("bin") / BINS_PER_UNIT).alias("limit"))
+    ranked = ranked.withColumn("dismissed", F.min(F.when(F.col("bin") / BINS_PER_UNIT >= enough, F.col("bin"))).over(of_size))
+    reported, limit = F.col("all") - F.col("rank") + F.col("count"), (F.col("bin") + 1) / BINS_PER_UNIT
+    written = reported - F.col("drawn") * (1 - F.exp(-limit))
+    kept = (written - 2 * F.sqrt(reported) <= false_share * reported) & (F.col("bin") < F.coalesce("dismissed", F.lit(1 << 30)))
+    limits = ranked.groupBy("size").agg(F.coalesce(F.max(F.when(kept, limit)), F.lit(0.0)).alias("limit"))
     return {r["size"]: r["limit"] for r in limits.collect()}
 
 

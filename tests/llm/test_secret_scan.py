@@ -54,3 +54,16 @@ def test_masking_merges_overlaps(spark):
     row = secret_scan.scan(spark.createDataFrame([(text,), ("clean",), (None,)], "text string")).select(
         secret_scan.masked(F.col("text"), F.col("secrets")).alias("t")).collect()
     assert [r.t for r in row] == ["a é [secret] b [secret]", "clean", None]
+
+
+def test_names_put_together_are_not_secrets(spark):
+    names = ["MarkTwain1876ReadingClubMembers", "AnnualReport2023FinalVersionTwo", "summer2024holidayphotosfromitaly", "Chapter12TheLongWayHomeFromSea"]
+    docs = spark.createDataFrame([(f"see {t} there",) for t in names], "text string")
+    assert [r.secrets for r in secret_scan.scan(docs).collect()] == [[]] * len(names)
+
+
+def test_many_matches_in_one_text(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "MATCHES_AT_ONCE", 7)
+    texts = [" é".join(f"{i:016x}" for i in range(n)) for n in (1, 7, 8, 14, 100)]
+    out = secret_scan.scan(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert all([tuple(s) for s in r.secrets if s.kind != "random"] == known(r.text) for r in out)
