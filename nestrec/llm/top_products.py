@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SEGMENTS = (2, 8)           # segments per vector at each resolution, coarse to fine
-BLOCK_ROWS = 8192           # candidates per block
-QUERY_ROWS = 1024           # queries per block
+BLOCK_ROWS = 32768          # candidates per block
+QUERY_ROWS = 2048           # queries per block
+BOUNDED_AT_ONCE = 64        # queries whose coarse bounds are held at once
 
 
 def bounds(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -31,22 +32,26 @@ def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: n
     """The k highest inner products of each query, ties to the smaller id, its own id left out."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
-    levels = [(bounds(queries, s), bounds(vectors, s)) for s in SEGMENTS]
+    (coarse_queries, coarse_vectors), *finer = [(bounds(queries, s), bounds(vectors, s)) for s in SEGMENTS]
+    own_from, own_to = (np.searchsorted(ids, query_ids, side) for side in ("left", "right"))
     found = []
-    for i, own in enumerate(query_ids):
-        others = np.flatnonzero(ids != own)
-        if not len(others):
-            continue
-        coarse = levels[0][1][others] @ levels[0][0][i]
-        first = others[np.argpartition(-coarse, k - 1)[:k]] if len(others) > k else others
-        floor = (vectors[first] @ queries[i]).min() if len(others) > k else -np.inf
-        floor -= 1e-6 * (1 + abs(floor)) if np.isfinite(floor) else 0
-        left = others[coarse >= floor]
-        for of_queries, of_vectors in levels[1:]:
-            left = left[of_vectors[left] @ of_queries[i] >= floor]
+    for i in range(len(query_ids)):
+        if i % BOUNDED_AT_ONCE == 0:
+            coarse = coarse_queries[i:i + BOUNDED_AT_ONCE] @ coarse_vectors.T
+        most = coarse[i % BOUNDED_AT_ONCE]
+        most[own_from[i]:own_to[i]] = -np.inf
+        others = len(ids) - (own_to[i] - own_from[i])
+        if others > k:
+            first = np.argpartition(most, len(ids) - k)[len(ids) - k:]
+            floor = (vectors[first] @ queries[i]).min()
+            left = np.flatnonzero(most >= floor - 1e-6 * (1 + abs(floor)))
+            for of_queries, of_vectors in finer:
+                left = left[of_vectors[left] @ of_queries[i] >= floor - 1e-6 * (1 + abs(floor))]
+        else:
+            left = np.flatnonzero(most > -np.inf)
         scores = vectors[left] @ queries[i]
         top = np.argsort(-scores, kind="stable")[:k]
-        found.append(pd.DataFrame({"query_id": own, "vec_id": ids[left[top]], "score": scores[top].astype(np.int64)}))
+        found.append(pd.DataFrame({"query_id": query_ids[i], "vec_id": ids[left[top]], "score": scores[top].astype(np.int64)}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
 
