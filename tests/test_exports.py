@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from nestrec import tables
 from nestrec.plans import geo, serving
 
 
@@ -31,3 +32,14 @@ def test_heatmap_json_round_trips(spark, sf001):
     for row in exported:
         obj = json.loads(row["json"])
         assert panels[(row["request_id"], row["panel"], obj["latitude"], obj["longitude"])] == obj["actions"]
+
+
+def test_exported_rows_are_stored_as_values_and_lines_packed(spark, scratch):
+    rows = spark.range(2000).selectExpr("id AS request_id", "struct(38.5D AS latitude, CAST(null AS double) AS longitude, id AS actions) AS json")
+    out = tables.write_json_lines(rows, scratch)
+    assert out.where("request_id = 3").first()["json"] == '{"latitude":38.5,"actions":3}'
+    lines = spark.read.text(f"{scratch}/lines")
+    assert lines.count() == 2000 and all(f.endswith(".gz") for f in lines.inputFiles())
+    assert dict(spark.read.parquet(f"{scratch}/rows").dtypes)["json"].startswith("struct")
+    kept = tables.write_json_lines(rows.limit(1), f"{scratch}/nulls", null_fields=True)
+    assert json.loads(kept.first()["json"])["longitude"] is None
