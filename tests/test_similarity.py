@@ -131,3 +131,16 @@ def test_block_top_k_breaks_ties_on_the_smaller_id():
     got = _local_top_k(left, right, 3, 0.0, False, False, False)
     assert got[got.left_id == 1].right_id.tolist() == [7, 91, 92]
     assert got[got.left_id == 2].right_id.tolist() == [91, 92, 93]
+
+
+def test_block_top_k_is_exact_where_single_precision_cannot_tell():
+    import pandas as pd
+    from nestrec.operators.blocked import _local_top_k
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=8)
+    # Partners that differ by less than single precision resolves, in several slices, the best ones last.
+    right = pd.DataFrame({"id": np.arange(5000), "features": [base * (1 + i * 1e-12) for i in range(5000)]})
+    left = pd.DataFrame({"id": [4999, 9000], "features": [base, base], "without": [np.array([4998, 77_777]), None]})
+    got = _local_top_k(left, right, 3, 0.0, True, False, False)
+    assert got[got.left_id == 4999].right_id.tolist() == [4997, 4996, 4995]
+    assert got[got.left_id == 9000].right_id.tolist() == [4999, 4998, 4997]
