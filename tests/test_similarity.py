@@ -144,3 +144,9 @@ def test_block_top_k_is_exact_where_single_precision_cannot_tell():
     got = _local_top_k(left, right, 3, 0.0, True, False, False)
     assert got[got.left_id == 4999].right_id.tolist() == [4997, 4996, 4995]
     assert got[got.left_id == 9000].right_id.tolist() == [4999, 4998, 4997]
+
+
+def test_hash_tables_stay_few_as_the_catalogue_grows():
+    import inspect
+    rows = inspect.signature(SIM.similar_products_approx).parameters["bucket_rows"].default
+    assert SIM.lsh_settings(600_000, rows, 0.4, 0.95)[1] <= 32
