@@ -5,6 +5,7 @@ Everything runs as DataFrame functions and Spark ML stages inside the executors'
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.ml import Pipeline
@@ -38,7 +39,7 @@ TEMPLATES = {
 }
 FEATURES = 1 << 14
 VARIANTS = 40               # training copies of each statement, every one without some of its words
-SAMPLE_DOCS = 2000          # documents whose paragraphs show the classifier what other text looks like
+STATEMENT_SHARE = 0.4       # weight of all statements against that of all other training text, at least
 CONFIRMED = 0.8             # share of a template's words that a paragraph must hold
 
 
@@ -61,6 +62,14 @@ def _likeness(words: Column, family: str) -> Column:
     return F.greatest(F.lit(0.0), *map(covered, TEMPLATES[family]))
 
 
+def _reads_otherwise(words: Column) -> Column:
+    """Whether the words cover no template of any family."""
+    known = sorted({w for ts in TEMPLATES.values() for t in ts for w in re.findall(r"[^\W\d_]+", t.lower())})
+    # Few words of ordinary text occur in a template, so only those are held against each of them.
+    shared = F.array_intersect(words, F.array(*map(F.lit, known)))
+    return F.size(F.filter(F.array(shared), lambda held: reduce(F.greatest, (_likeness(held, f) for f in TEMPLATES)) >= CONFIRMED)) == 0
+
+
 def paragraphs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """One row per line with words: ``doc_id``, ``paragraph`` (its number from 0) and ``words``."""
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("paragraph", "line"))
@@ -71,9 +80,9 @@ def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     """Licence statements: one row per paragraph with ``doc_id``, ``paragraph``, ``licence``, ``probability``, ``likeness``.
 
     A sparse logistic regression over words and word pairs tells the licence families and ordinary
-    text apart. It learns from the families' usual statements and from the paragraphs of at most
-    ``SAMPLE_DOCS`` documents, half of which are held back: the probability that a paragraph must
-    reach is set above every one of those, 0.5 at least. A paragraph that reaches it is given its
+    text apart. It learns from the families' usual statements and from the paragraphs of half of all
+    documents. The other half is held back: the probability that a paragraph must reach is set above that of
+    every ordinary paragraph in it, 0.5 at least. A paragraph that reaches it is given its
     family if it covers ``CONFIRMED`` of one of the family's templates, and is ``unknown`` if not.
 
     Paragraphs are lines; null and empty texts have none. Repeated rows are reported again, and an
@@ -86,17 +95,14 @@ def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
                .select("label", "line", "variant", F.posexplode(_words(F.col("line"))).alias("at", "word"))
                .where((F.col("variant") == 0) | (chance >= 15)).groupBy("label", "line", "variant")
                .agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("held")).select("label", F.col("held.word").alias("words")))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    chosen = rows.where("text IS NOT NULL").select("doc_id").distinct().orderBy(
-        F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(SAMPLE_DOCS)
-    sample = rows.join(F.broadcast(chosen), "doc_id")
-    likest = reduce(F.greatest, (_likeness(F.col("words"), f) for f in TEMPLATES))
-    other = stored(paragraphs(sample, "doc_id", "text").where(likest < CONFIRMED).select(
-        (F.xxhash64("doc_id") % 2 == 0).alias("held_back"), "words"), "other-paragraphs")
-    examples = stored(thinned.union(other.where("NOT held_back").select(F.lit(0).alias("label"), "words")).select(
-        F.col("label").cast("double").alias("label"), _terms(F.col("words")).alias("terms")), "licence-examples")
-
-    weighted = examples.withColumn("weight", F.when(F.col("label") > 0, 5.0).otherwise(1.0))
+    held_back = F.xxhash64("doc_id") % 2 == 0
+    other = stored(paragraphs(docs, doc_id, text).where(~held_back).where(_reads_otherwise(F.col("words"))).select("words"), "other-paragraphs")
+    examples = thinned.union(other.select(F.lit(0).alias("label"), "words")).select(
+        F.col("label").cast("double").alias("label"), _terms(F.col("words")).alias("terms"))
+
+    # The more text there is, the more a statement weighs, so that text alone never decides.
+    weight = max(5.0, STATEMENT_SHARE * other.count() / (VARIANTS * sum(map(len, TEMPLATES.values()))))
+    weighted = examples.withColumn("weight", F.when(F.col("label") > 0, weight).otherwise(1.0))
     model = Pipeline(stages=[
         HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="counts"), Normalizer(inputCol="counts", outputCol="features"),
         LogisticRegression(family="multinomial", regParam=1e-4, maxIter=40, weightCol="weight")]).fit(weighted)
@@ -108,8 +114,9 @@ def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
         named = F.slice("p", 2, len(TEMPLATES))
         return scored.select(*rows.columns, (1 - F.col("p")[0]).alias("probability"),
                              F.array_position(named, F.array_max(named)).cast("int").alias("family"))
-    highest = judged(other.where("held_back")).agg(F.max("probability")).first()[0]
-    found = judged(paragraphs(docs, doc_id, text)).where(F.col("probability") > max(0.5, highest or 0.0))
+    likely = stored(judged(paragraphs(docs, doc_id, text)).where(F.col("probability") > 0.5), "likely-licences")
+    highest = likely.where(held_back).where(_reads_otherwise(F.col("words"))).agg(F.max("probability")).first()[0]
+    found = likely.where(F.col("probability") > (highest or 0.0))
     likeness = F.coalesce(*(F.when(F.col("family") == i, _likeness(F.col("words"), f)) for i, f in enumerate(TEMPLATES, 1)))
     return found.withColumn("likeness", likeness).select(
         "doc_id", "paragraph", F.when(F.col("likeness") >= CONFIRMED, F.array(*map(F.lit, families))[F.col("family")]).otherwise(

@@ -31,3 +31,14 @@ def test_statements_are_found_in_documents(spark):
     got = {(r.doc_id, r.paragraph, r.licence) for r in licences.find_licences(docs).collect()}
     assert len(got ^ want) <= len(want) * 0.03, sorted(got ^ want, key=str)[:9]
     assert licences.find_licences(docs.limit(0)).count() == 0
+
+
+def test_wording_of_few_documents_is_learnt_too(spark):
+    rng = random.Random(4)
+    words = [f"{a}{b}" for a in ("riv", "ston", "walk", "morn", "qui") for b in ("er", "ing", "et", "s", "e")]
+    # Made-up lines that sound like a licence but state none, in eight documents of 6,000.
+    few = {1, 3, 29, 35, 58, 71, 97, 99}
+    rows = [(i, "dogs are licensed under the version of the town" if i in few else " ".join(rng.choices(words, k=9))) for i in range(6000)]
+    rows.append((6000, "Released under the MIT License."))
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.licence) for r in found] == [(6000, "mit")]
