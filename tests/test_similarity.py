@@ -146,6 +146,22 @@ def test_block_top_k_is_exact_where_single_precision_cannot_tell():
     assert got[got.left_id == 9000].right_id.tolist() == [4999, 4998, 4997]
 
 
+def test_block_top_k_leaves_out_vectors_too_short_to_matter(monkeypatch):
+    import pandas as pd
+    from nestrec.operators import blocked
+    rng = np.random.default_rng(6)
+    v = rng.normal(size=(20_000, 8))
+    v[rng.permutation(20_000)[:18_000]] *= 0.01
+    left = rng.normal(size=(50, 8))
+    pairs, matmul = [], np.matmul
+    monkeypatch.setattr(blocked.np, "matmul", lambda a, b, **kw: pairs.append(len(a) * b.shape[1]) or matmul(a, b, **kw))
+    frames = [pd.DataFrame({"id": np.arange(len(x)), "features": list(x)}) for x in (left, v)]
+    got = blocked._local_top_k(*frames, 5, 0.0, False, False, False)
+    want = np.argsort(-np.einsum("ij,kj->ik", left, v), axis=1, kind="stable")[:, :5]
+    assert got.right_id.to_numpy().reshape(50, 5).tolist() == want.tolist()
+    assert sum(pairs) < 50 * 20_000 / 4
+
+
 def test_hash_tables_stay_few_as_the_catalogue_grows():
     import inspect
     rows = inspect.signature(SIM.similar_products_approx).parameters["bucket_rows"].default
