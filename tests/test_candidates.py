@@ -9,7 +9,7 @@ from nestrec.operators import catalog as CT
 from nestrec.operators.common import salted_join
 
 
-@pytest.mark.parametrize("level", ["municipality", "district"])
+@pytest.mark.parametrize("level", ["municipality", "district", "parish"])
 def test_seen_listings_are_left_out_where_zones_and_listings_meet(spark, capsys, level):
     places = ["Porto"] * 3 + ["Faro"] * 2
     listings = spark.createDataFrame([(i, place, place, place, "sale") for i, place in enumerate(places, start=1)],
