@@ -237,8 +237,8 @@ class Warehouse:
         payload = [f.name for f in self._storage_schema(spec).fields]
         first = [*([spec.order_by] if spec.order_by else []), WRITE, DELETED]
         rank = first + [c for c in payload if c not in first and c not in spec.key]
-        best = F.max_by(F.struct(*payload), F.struct(*rank))
-        return rows.groupBy(*spec.key).agg(best.alias("_row")).select("_row.*")
+        # The rank holds every column but the key, so the greatest one is the row itself and is shuffled once.
+        return rows.groupBy(*spec.key).agg(F.max(F.struct(*rank)).alias("_row")).select(*spec.key, "_row.*").select(*payload)
 
     def upsert(self, table: str, new_rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace ``new_rows`` by key and delete ``deleted_keys``; only these rows are written."""
