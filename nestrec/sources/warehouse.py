@@ -179,16 +179,20 @@ class Warehouse:
         for table in self.specs:
             self.create(table)
 
-    def _versions(self, spec: TableSpec) -> tuple[DataFrame, bool]:
-        """Every stored row that may count, and whether a key can have several."""
+    def _layers(self, spec: TableSpec) -> tuple[DataFrame, DataFrame | None]:
+        """The stored whole table, which holds a key once, and what may hold a key again: an adopted table and the upserts, if any."""
         current = self._current(spec.name)
         if spec.name in self.adopted and not (current and current[0].endswith(WHOLE)):
-            whole = self._to_storage(spec, self.adopted[spec.name], -1)
-            return whole.unionByName(self._stored(spec, current)) if current else whole, True
+            adopted = self._to_storage(spec, self.adopted[spec.name], -1)
+            return adopted.where(F.lit(False)), adopted.unionByName(self._stored(spec, current)) if current else adopted
         if not current:
             raise MissingTableError(f"table '{spec.name}' does not exist under {self.root}")
-        whole = self._stored(spec, current[:1])
-        return (whole.unionByName(self._stored(spec, current[1:])), True) if current[1:] else (whole, False)
+        return self._stored(spec, current[:1]), self._stored(spec, current[1:]) if current[1:] else None
+
+    def _versions(self, spec: TableSpec) -> tuple[DataFrame, bool]:
+        """Every stored row that may count, and whether a key can have several."""
+        whole, added = self._layers(spec)
+        return (whole, False) if added is None else (whole.unionByName(added), True)
 
     def _stored(self, spec: TableSpec, names: list[str]) -> DataFrame:
         return self.spark.read.schema(self._storage_schema(spec)).parquet(*[f"{self.path(spec.name)}/{name}" for name in names])
@@ -218,18 +222,28 @@ class Warehouse:
     def rows_like(self, table: str, wanted: DataFrame) -> DataFrame:
         """Live rows that agree with some row of ``wanted`` on all of its columns, which need not be the key.
 
-        Only the keys that ever had such a row are looked at again, not the whole table. These keys are written to a folder
-        of their own first. So Spark knows how many there are, and need not shuffle the table to find the rows of a few.
+        The table is searched once and what agrees is written to a folder of its own. A row found may have been replaced by one that
+        does not agree, so rows of the same keys are looked up among the upserts. In the whole table they matter only to upserted
+        rows, and only if they come first in order, so Parquet's statistics spare most or all of it.
         """
         spec = self.specs[table]
-        rows, several = self._versions(spec)
-        if not several:
-            return self._live(spec, rows.join(wanted, wanted.columns, "left_semi"), several)
-        path = f"{self.root}/looked-up/{uuid.uuid4().hex}"
-        found = rows.join(wanted, wanted.columns, "left_semi").select(*spec.key).distinct()
-        found.write.parquet(path)
-        again = self.rows_for_keys(table, self.spark.read.schema(found.schema).parquet(path))
-        return again.join(wanted, wanted.columns, "left_semi").select(*again.columns)
+        whole, added = self._layers(spec)
+        if added is None:
+            return self._live(spec, whole.join(wanted, wanted.columns, "left_semi"), False)
+        key, folder = list(spec.key), f"{self.root}/looked-up/{uuid.uuid4().hex}"
+
+        def found(rows: DataFrame, name: str) -> DataFrame:
+            like = rows.join(wanted, wanted.columns, "left_semi").dropna(subset=key)
+            like.hint("rebalance").write.parquet(f"{folder}/{name}")
+            return self.spark.read.schema(like.schema).parquet(f"{folder}/{name}")
+
+        old, new = found(whole, "whole"), found(added, "added")
+        order = spec.order_by or WRITE
+        least, parts = new.agg(F.min(order), F.collect_set(spec.partition)).first()
+        ahead = whole.where(F.col(spec.partition).isin(parts) & (F.col(order) > F.lit(least))).join(new, key, "left_semi")
+        again = added.join(old.select(*key).unionByName(new.select(*key)), key, "left_semi")
+        rows = self._live(spec, old.unionByName(ahead).unionByName(again), True)
+        return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
 
     # -- keyed upsert -----------------------------------------------------------------------
     def _winners(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
